@@ -105,9 +105,9 @@ def decode_payloads(df: DataFrame, text_col: str, *, not_utf8_col: str | None =
     text = F.col(text_col)
     not_utf8 = F.lit(False) if not_utf8_col is None else F.coalesce(F.col(not_utf8_col), F.lit(False))
     parsed = F.col("_parsed")
-    staged = df.withColumn("_parsed", F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)).withColumn(
-        "_loose_ok",
-        F.when(parsed[_BAD].isNotNull(), F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)[_BAD].isNull()),
+    staged = df.withColumn("_parsed", F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS))
+    loose_ok = F.when(
+        parsed[_BAD].isNotNull(), F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)[_BAD].isNull()
     )
     blank = ~not_utf8 & (text.isNull() | text.rlike(r"^\s*$"))
     object_shaped = F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
@@ -115,7 +115,7 @@ def decode_payloads(df: DataFrame, text_col: str, *, not_utf8_col: str | None =
         not_utf8
         | ~object_shaped
         | parsed.isNull()
-        | (parsed[_BAD].isNotNull() & ~F.coalesce(F.col("_loose_ok"), F.lit(False)))
+        | (parsed[_BAD].isNotNull() & ~F.coalesce(loose_ok, F.lit(False)))
     )
     arrays_missing = parsed[_BAD].isNotNull()
     for f in ARRAY_FIELDS:
@@ -140,8 +140,7 @@ def decode_payloads(df: DataFrame, text_col: str, *, not_utf8_col: str | None =
         .when(is_cell_type & (bad_element | bad_current), F.lit("not_an_integer"))
         .when(is_cell_type & bad_header, F.lit("bad_header"))
     )
-    return staged.select(
-        *[c for c in df.columns],
+    decoded = F.struct(
         parsed["imei"].alias("imei"),
         parsed["type"].alias("type"),
         as_long(parsed["timeIn"]).alias("timeIn"),
@@ -156,3 +155,7 @@ def decode_payloads(df: DataFrame, text_col: str, *, not_utf8_col: str | None =
         as_int_array(parsed["minCell"]).alias("minCell"),
         reason.alias("reason"),
     )
+    # The decoded fields come out of a generator over the parsed struct.  A
+    # filter on them (say, on reason) cannot be pushed below a generator, so
+    # it never copies the JSON parse into its own condition.
+    return staged.select(*df.columns, F.inline(F.array(decoded)))

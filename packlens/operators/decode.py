@@ -148,9 +148,3 @@ accepted_packets AS (
   FROM decoded WHERE reason IS NULL
 )
 """
-
-DECODE_PACKETS_SQL = DECODED_STORE_CTES + "SELECT * FROM accepted_packets"
-
-PACKET_REJECTS_SQL = DECODED_STORE_CTES + (
-    "SELECT row_key, reason, payload FROM decoded WHERE reason IS NOT NULL"
-)

@@ -44,6 +44,16 @@ def _volt(c):
     return c["volt"].cast("double")
 
 
+def _barrier(df: DataFrame, keep: list[str], *named) -> DataFrame:
+    """Adds the named columns through a generator over a one-element array.
+
+    The optimizer never copies a generator's input expressions into the
+    expressions that use its output, so later filters and lambdas refer to
+    the computed values instead of re-running the array folds per element.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*named))))
+
+
 def with_statistics(df: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Adds the seven report statistics over the valid cells.
 
@@ -51,17 +61,22 @@ def with_statistics(df: DataFrame, params: ReportParams = ReportParams()) -> Dat
     other six are means and population standard deviations of V, IR and SOP,
     null without valid cells.
     """
+    cols = list(df.columns)
     staged = with_valid_cells(df, params, "_cells")
     cells = F.col("_cells")
     current = F.col("current")
-    means = staged.withColumn(
-        "sumPower", C.fold_sum(cells, lambda c: _volt(c) * current / 10000) / 1000
-    ).withColumn("voltAvg", C.mean(cells, _volt)).withColumn(
-        "IRAvg", C.mean(cells, lambda c: c["ir"])
-    ).withColumn("SopAvg", C.mean(cells, lambda c: c["sop"]))
-    return (
-        means.withColumn("voltStd", C.population_std(cells, _volt, F.col("voltAvg")))
-        .withColumn("IRStd", C.population_std(cells, lambda c: c["ir"], F.col("IRAvg")))
-        .withColumn("SopStd", C.population_std(cells, lambda c: c["sop"], F.col("SopAvg")))
-        .drop("_cells")
+    means = _barrier(
+        staged,
+        [*cols, "_cells"],
+        (C.fold_sum(cells, lambda c: _volt(c) * current / 10000) / 1000).alias("sumPower"),
+        C.mean(cells, _volt).alias("voltAvg"),
+        C.mean(cells, lambda c: c["ir"]).alias("IRAvg"),
+        C.mean(cells, lambda c: c["sop"]).alias("SopAvg"),
+    )
+    return _barrier(
+        means,
+        [*cols, "sumPower", "voltAvg", "IRAvg", "SopAvg"],
+        C.population_std(cells, _volt, F.col("voltAvg")).alias("voltStd"),
+        C.population_std(cells, lambda c: c["ir"], F.col("IRAvg")).alias("IRStd"),
+        C.population_std(cells, lambda c: c["sop"], F.col("SopAvg")).alias("SopStd"),
     )

@@ -110,13 +110,9 @@ report AS (
     SopAvg,
     CASE WHEN n > 0 THEN sqrt(list_reduce(list_prepend(0::DOUBLE, list_transform(cells, lambda c: (c.sop - SopAvg) * (c.sop - SopAvg))), lambda a, x: a + x) / n) END AS SopStd,
     NOT has_earlier AS isWarmup,
-    volt, ir, sop, cells, current AS I, e_current, has_earlier, maxCurrent, temps, maxCell, minCell
+    volt, ir, sop, cells, current AS cur, e_current, has_earlier, maxCurrent, temps, maxCell, minCell
   FROM report_means
 )
 """
 
 REPORT_BASE_SQL = DECODED_STORE_CTES + REPORT_CTES
-PACK_REPORT_SQL = (
-    REPORT_BASE_SQL + "SELECT row_key, imei, type, timeIn, timeData, seq, current, soc, sumVolt, "
-    "sumPower, voltAvg, voltStd, IRAvg, IRStd, SopAvg, SopStd, isWarmup FROM report"
-)
