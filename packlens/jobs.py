@@ -677,3 +677,70 @@ ORACLE_SQL = {
     "format_report": FORMAT_REPORT_SQL,
     "save_results": SAVE_RESULTS_SQL,
 }
+
+
+# --- the feed, ranges and upserts ------------------------------------------------------
+
+def _feed(spark: SparkSession, tables: str) -> DataFrame:
+    from packlens.sources.feed import read_feed
+
+    return read_feed(spark, f"{tables}/packet_feed.parquet")
+
+
+def feed_ingest_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Fed packets decoded and deduplicated, written by day (twice: a rerun replaces), read back.
+
+    Rejected messages are written to a quarantine table next to it.
+    """
+    from packlens.plans import feed as FP
+
+    decoded = FP.decode_feed(_feed(spark, tables), PARAMS)
+    root = new_run_folder(spark, "feed-ingest")
+    FP.quarantine(decoded).write.parquet(f"{root}/quarantine")
+    packets = FP.first_copies(decoded)
+    FP.write_ingested(packets, f"{root}/packets")
+    FP.write_ingested(packets, f"{root}/packets")
+    return spark.read.parquet(f"{root}/packets").select(*FP.INGEST_COLUMNS)
+
+
+def feed_store_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Packets only in the store, only in the feed, or in both with equal or different payloads."""
+    from packlens.plans import feed as FP
+
+    return FP.reconcile(_store(spark, tables), _feed(spark, tables), 1743206400, 1743465599, PARAMS)
+
+
+def merge_feed_into_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The store with fed packets added as new versions, written and read back."""
+    from packlens.plans import feed as FP
+    from packlens.sources.store import STORE_SCHEMA
+
+    merged, no_key = FP.merge_into_store(_store(spark, tables), _feed(spark, tables), PARAMS)
+    root = new_run_folder(spark, "merged-store")
+    no_key.write.parquet(f"{root}/quarantine")
+    merged.write.parquet(f"{root}/store")
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{root}/store")
+
+
+def report_upsert_with_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved store report brought up to date with fed packets by upsert, read back."""
+    from packlens.plans import feed as FP
+
+    store = _store(spark, tables)
+    empty_feed = _feed(spark, tables).limit(0)
+    root = new_run_folder(spark, "report-upsert")
+    FP.combined_report(store, empty_feed, PARAMS).write.parquet(f"{root}/v0")
+    saved = spark.read.parquet(f"{root}/v0")
+    merged, _ = FP.upsert(saved, FP.combined_report(store, _feed(spark, tables), PARAMS))
+    merged.write.parquet(f"{root}/v1")
+    return spark.read.parquet(f"{root}/v1").select(*[c for c in REPORT_COLUMNS if c != "row_key"])
+
+
+def pack_report_time_range_resume(spark: SparkSession, tables: str) -> DataFrame:
+    """The report of one week, computed as a resumable range with the packets before it taken into account."""
+    from packlens.plans import ranges
+
+    kept = ranges.staged_kept(kept_packets(_store(spark, tables), PARAMS))
+    runner = ranges.RangeRunner(spark, new_run_folder(spark, "report-ranges"), PARAMS)
+    runner.run(kept, [(1741824000, 1742428800)])
+    return runner.report()

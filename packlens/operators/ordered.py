@@ -108,15 +108,15 @@ def with_earlier(df: DataFrame, *, keys: Sequence[str], order: Sequence[str], of
     carried = (
         wanted.join(tails.drop(_BUCKET).withColumn("_i", F.col("_i").cast("bigint")), on=[*keys, "_i"])
         .drop("_i")
-        .withColumn("_own", F.lit(False))
+        .withColumn("_lag_own", F.lit(False))
     )
-    own = bucketed.drop(_SPAN).withColumn("_own", F.lit(True))
+    own = bucketed.drop(_SPAN).withColumn("_lag_own", F.lit(True))
     both = own.unionByName(carried, allowMissingColumns=True)
     window = Window.partitionBy(*part).orderBy(*_order(order, reverse))
     return (
         both.withColumn(name, F.lag(F.struct(*carry), offset).over(window))
-        .where(F.col("_own"))
-        .drop("_own", _BUCKET)
+        .where(F.col("_lag_own"))
+        .drop("_lag_own", _BUCKET)
     )
 
 
