@@ -20,17 +20,39 @@ REPORT_COLUMNS = [
 ]
 
 
+def _barrier(df: DataFrame, keep: list[str], *named) -> DataFrame:
+    """Adds the named columns through a generator over a one-element array.
+
+    The optimizer never copies a generator's input expressions into the
+    expressions that use its output, so later filters and lambdas refer to
+    the computed values instead of re-running the array folds per element.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*named))))
+
+
 def with_cell_arrays(df: DataFrame, params: ReportParams = ReportParams(), volt_col: str = "volt") -> DataFrame:
-    """Adds ``isWarmup``, ``ir`` (per slot, milliohm), ``maxCurrent`` (A) and ``sop`` (per slot, W)."""
+    """Adds ``isWarmup``, ``ir`` (per slot, milliohm), ``maxCurrent`` (A) and ``sop`` (per slot, W).
+
+    Each array is produced through a generator barrier, so the slot lambdas
+    that read it later index a computed array instead of rebuilding it for
+    every element (which would make a 500-slot pack cost 500 times more).
+    """
+    cols = list(df.columns)
     has_earlier = F.col("earlier").isNotNull()
     volt = F.col(volt_col)
     earlier_volt = F.col("earlier.volt")
-    if volt_col != "volt":
-        earlier_volt = C.pad(earlier_volt, params.width, params.fill_mv)
-    staged = df.withColumn("isWarmup", ~has_earlier).withColumn(
-        "ir", C.resistance(volt, earlier_volt, has_earlier, F.col("current"), params.epsilon)
-    ).withColumn("maxCurrent", C.current_limit(volt, params.limit_slot, params.max_current_a))
-    return staged.withColumn("sop", C.state_of_power(volt, F.col("ir"), F.col("current"), F.col("maxCurrent")))
+    staged = _barrier(
+        df,
+        cols,
+        (~has_earlier).alias("isWarmup"),
+        C.resistance(volt, earlier_volt, has_earlier, F.col("current"), params.epsilon).alias("ir"),
+        C.current_limit(volt, params.limit_slot, params.max_current_a).alias("maxCurrent"),
+    )
+    return _barrier(
+        staged,
+        [*cols, "isWarmup", "ir", "maxCurrent"],
+        C.state_of_power(volt, F.col("ir"), F.col("current"), F.col("maxCurrent")).alias("sop"),
+    )
 
 
 def with_valid_cells(df: DataFrame, params: ReportParams = ReportParams(), name: str = "cells") -> DataFrame:
@@ -44,16 +66,6 @@ def _volt(c):
     return c["volt"].cast("double")
 
 
-def _barrier(df: DataFrame, keep: list[str], *named) -> DataFrame:
-    """Adds the named columns through a generator over a one-element array.
-
-    The optimizer never copies a generator's input expressions into the
-    expressions that use its output, so later filters and lambdas refer to
-    the computed values instead of re-running the array folds per element.
-    """
-    return df.select(*keep, F.inline(F.array(F.struct(*named))))
-
-
 def with_statistics(df: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Adds the seven report statistics over the valid cells.
 
@@ -62,7 +74,9 @@ def with_statistics(df: DataFrame, params: ReportParams = ReportParams()) -> Dat
     null without valid cells.
     """
     cols = list(df.columns)
-    staged = with_valid_cells(df, params, "_cells")
+    staged = _barrier(
+        df, cols, C.cells(F.col("volt"), params.valid_above_mv, ir=F.col("ir"), sop=F.col("sop")).alias("_cells")
+    )
     cells = F.col("_cells")
     current = F.col("current")
     means = _barrier(
