@@ -744,3 +744,47 @@ def pack_report_time_range_resume(spark: SparkSession, tables: str) -> DataFrame
     runner = ranges.RangeRunner(spark, new_run_folder(spark, "report-ranges"), PARAMS)
     runner.run(kept, [(1741824000, 1742428800)])
     return runner.report()
+
+
+# --- the feed as a stream ----------------------------------------------------------------
+
+def _streams(spark: SparkSession, tables: str, job: str):
+    from packlens.streaming.feed_streams import FeedStreams
+
+    # The file source watches a folder or a glob; the glob names the one feed file.
+    return FeedStreams(spark, f"{tables}/packet_feed.parque[t]", new_run_folder(spark, job), PARAMS)
+
+
+def stream_packet_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Fed packets written once each as the stream runs, with copies counted and bad messages quarantined."""
+    return _streams(spark, tables, "stream-packet-ingest").packet_ingest()
+
+
+def stream_rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected feed messages per reason, kept current as the stream runs."""
+    return _streams(spark, tables, "stream-rejects").rejects_by_reason()
+
+
+def stream_late_packet_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages and late messages per gateway and hour of arrival."""
+    return _streams(spark, tables, "stream-late-counts").late_packet_counts(1800)
+
+
+def stream_latest_packet_per_device(spark: SparkSession, tables: str) -> DataFrame:
+    """Each device's most recent cell-data packet, upserted as the stream runs."""
+    return _streams(spark, tables, "stream-latest").latest_packet_per_device()
+
+
+def stream_device_power_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack power per device in ten-minute windows of packet time, late packets included."""
+    return _streams(spark, tables, "stream-power-windows").device_power_windows(600)
+
+
+def stream_device_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Gaps of more than two hours of packet time between a device's packets."""
+    return _streams(spark, tables, "stream-silence").device_silence_alerts(7200)
+
+
+def stream_pack_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The per-packet report over the fed packets, revised as late packets arrive."""
+    return _streams(spark, tables, "stream-report").pack_report()
