@@ -788,3 +788,22 @@ def stream_device_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_pack_report(spark: SparkSession, tables: str) -> DataFrame:
     """The per-packet report over the fed packets, revised as late packets arrive."""
     return _streams(spark, tables, "stream-report").pack_report()
+
+
+# --- learned views -------------------------------------------------------------------------
+
+def device_clustering_ir_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices in four k-means clusters of resistance, voltage spread and power profile."""
+    from packlens.operators import models
+
+    return models.cluster_devices(pack_report(spark, tables), k=4)
+
+
+def cell_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Cells of packets from 2025-03-22 on, scored against per-slot baselines learned on earlier packets."""
+    from packlens.operators import models
+
+    features = stage(_features(spark, tables).select("row_key", "imei", "timeIn", "current", "isWarmup", "volt", "ir", "sop"), "anomaly-features")
+    split = 1742601600
+    baselines = models.cell_baselines(features, PARAMS, train_before=split)
+    return models.score_cells(features.where(F.col("timeIn") >= split), baselines, PARAMS)
