@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
 from packlens.functions import cells as C
+from packlens.operators.features import _barrier
 
 
 def _stats_over(df: DataFrame, arr: str, prefix: str) -> DataFrame:
@@ -39,9 +40,8 @@ def resistance_by_current_change(features: DataFrame, params: ReportParams = Rep
     ird = C.resistance_by_delta(
         F.col("volt"), F.col("earlier.volt"), F.col("earlier").isNotNull(), F.col("current"), F.col("earlier.current")
     )
-    staged = features.withColumn("_ird", ird).withColumn(
-        "_vals", _valid_values("volt", lambda i: F.get(F.col("_ird"), i), params.valid_above_mv)
-    )
+    staged = _barrier(features, ["row_key", "volt"], ird.alias("_ird"))
+    staged = _barrier(staged, ["row_key"], _valid_values("volt", lambda i: F.get(F.col("_ird"), i), params.valid_above_mv).alias("_vals"))
     return _stats_over(staged, "_vals", "IR").select("row_key", "IRAvg", "IRStd")
 
 
@@ -97,6 +97,12 @@ def power_with_temperature_limit(features: DataFrame, limits: DataFrame,
     staged = features.withColumn("maxTemp", temp).withColumn(
         "maxCurrent", F.when(F.col("maxTemp").isNull(), F.lit(params.max_current_a)).otherwise(lookup(F.col("maxTemp")))
     )
-    staged = staged.withColumn("_sopt", C.state_of_power(F.col("volt"), F.col("ir"), F.col("current"), F.col("maxCurrent")))
-    staged = staged.withColumn("_vals", _valid_values("volt", lambda i: F.get(F.col("_sopt"), i), params.valid_above_mv))
+    staged = _barrier(
+        staged, ["row_key", "volt", "maxTemp", "maxCurrent"],
+        C.state_of_power(F.col("volt"), F.col("ir"), F.col("current"), F.col("maxCurrent")).alias("_sopt"),
+    )
+    staged = _barrier(
+        staged, ["row_key", "maxTemp", "maxCurrent"],
+        _valid_values("volt", lambda i: F.get(F.col("_sopt"), i), params.valid_above_mv).alias("_vals"),
+    )
     return _stats_over(staged, "_vals", "Sop").select("row_key", "maxTemp", "maxCurrent", "SopAvg", "SopStd")
