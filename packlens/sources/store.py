@@ -90,7 +90,6 @@ def packet_entries(store: DataFrame, family: str = "c", qualifier: str = "value"
     other entries carry no bytes into the shuffle.
     """
     wanted = is_entry(family, qualifier)
-    newest = F.max(F.when(wanted, F.struct("version_ts", "value")))
     return (
         store.select("row_key", "version_ts", F.when(wanted, F.col("value")).alias("value"), wanted.alias("_w"))
         .groupBy("row_key")
