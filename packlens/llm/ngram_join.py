@@ -13,10 +13,12 @@ The work runs in linear steps:
    that many documents share rarely reach a prefix; ties are broken by a
    different hash in each order.
 2. A second pass emits each class's prefix under the first order, packed by
-   hash range.  All classes that share a prefix token meet at one place: the
-   smallest class with that token.  This gives at most one row per prefix
-   token, never one per pair.
-3. Each place reads the texts of its classes, intersects the prefix tests of
+   hash range.  All classes of compatible sizes that share a prefix token meet
+   at one place: the smallest class among them.  This gives at most one row
+   per prefix token, never one per pair.
+3. A similar pair shares more than one prefix token unless its sizes differ
+   much.  Classes that share too few tokens for any other at the place leave.
+4. Each place reads the texts of its classes, intersects the prefix tests of
    all orders, and counts the exact overlap of the pairs that remain.  Places
    with many classes are cut into tiles, which cover all pairs between them.
    A tile returns a spanning forest of its links, which joins the same
@@ -116,9 +118,9 @@ def prefix(s: np.ndarray, levels: np.ndarray, order: int, threshold: Fraction) -
 def _postings(levels, threshold: Fraction, buckets: int):
     """Prefix tokens under the first order with their set's name, packed by hash range."""
 
-    def packed(tokens: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
+    def packed(tokens: list[np.ndarray], names: list[tuple[int, int]]) -> pa.RecordBatch:
         token = np.concatenate(tokens)
-        name = np.repeat(np.array(names, dtype=np.int64), [len(t) for t in tokens])
+        name = np.repeat(np.array(names, dtype=np.int64), [len(t) for t in tokens], axis=0)
         bucket = (token % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         token, name, bucket = token[order], name[order], bucket[order]
@@ -141,7 +143,7 @@ def _postings(levels, threshold: Fraction, buckets: int):
                     seen.clear()
                 seen.add(name)
                 tokens.append(prefix(s, levels.value, 0, threshold))
-                names.append(name)
+                names.append((name, len(s)))
                 held += len(tokens[-1])
                 if held >= FLUSH_ROWS:
                     yield packed(tokens, names)
@@ -152,20 +154,50 @@ def _postings(levels, threshold: Fraction, buckets: int):
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """For each token of one hash range that several sets share: every such set and the smallest of them."""
-    token = np.concatenate([np.frombuffer(t, dtype=np.uint64) for t in table.column("tokens").to_pylist()])
-    name = np.concatenate([np.frombuffer(t, dtype=np.int64) for t in table.column("sets").to_pylist()])
-    order = np.lexsort((name, token))
-    token, name = token[order], name[order]
-    fresh = np.ones(len(token), dtype=bool)
-    fresh[1:] = (token[1:] != token[:-1]) | (name[1:] != name[:-1])
-    token, name = token[fresh], name[fresh]
-    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-    size = np.diff(np.concatenate([first, [len(token)]]))
-    place, shared = np.repeat(name[first], size), np.repeat(size > 1, size)
-    met = np.unique(np.stack([place[shared], name[shared]]), axis=1)
-    return pa.table({"place": pa.array(met[0], pa.int64()), "set_id": pa.array(met[1], pa.int64())})
+def _meet(threshold: Fraction):
+    def run(table: pa.Table) -> pa.Table:
+        """For one hash range: sets that share tokens with a set of compatible size, where they meet, and how many tokens."""
+        token = np.concatenate([np.frombuffer(t, dtype=np.uint64) for t in table.column("tokens").to_pylist()])
+        name, size = np.concatenate([np.frombuffer(t, dtype=np.int64).reshape(-1, 2) for t in table.column("sets").to_pylist()]).T
+        order = np.lexsort((name, size, token))
+        token, name, size = token[order], name[order], size[order]
+        fresh = np.ones(len(token), dtype=bool)
+        fresh[1:] = (token[1:] != token[:-1]) | (name[1:] != name[:-1])
+        token, name, size = token[fresh], name[fresh], size[fresh]
+        apart = np.ones(len(token), dtype=bool)
+        apart[1:] = (token[1:] != token[:-1]) | (size[:-1] * threshold.denominator < size[1:] * threshold.numerator)
+        first = np.flatnonzero(apart)
+        count = np.diff(np.append(first, len(token)))
+        shared = np.repeat(count > 1, count)
+        place = np.repeat(np.minimum.reduceat(name, first), count)
+        met, shares = np.unique(np.stack([place, name, size])[:, shared], axis=1, return_counts=True)
+        return pa.table({"place": met[0], "set_id": met[1], "n_shingles": met[2], "shares": shares})
+
+    return run
+
+
+def _could_link(threshold: Fraction):
+    """Keeps the sets of each tile whose size and shared tokens allow a link with another set there.
+
+    Let x and y have at least ``threshold`` similarity, and let r be the
+    smaller of their last prefix ranks.  Common tokens up to r lie in both
+    prefixes, and the set whose prefix ends at r has only ``ceil(threshold *
+    n) - 1`` tokens after it.  The rest of the overlap must be in the prefixes.
+    """
+    top, bottom = threshold.numerator, threshold.denominator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, ["place", "low", "high"]):
+            n, have = table.column("n_shingles").to_numpy(), table.column("total").to_numpy()
+            small, large = np.minimum(n[:, None], n), np.maximum(n[:, None], n)
+            overlap = -(-top * (small + large) // (top + bottom))
+            needed = overlap + (-top * large // bottom) + 1
+            fits = (bottom * small >= top * large) & (needed <= np.minimum(have[:, None], have))
+            np.fill_diagonal(fits, False)
+            kept = table.select(["place", "low", "high", "set_id"]).filter(pa.array(fits.any(axis=1)))
+            yield from kept.combine_chunks().to_batches()
+
+    return run
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -248,7 +280,8 @@ def _tiles(places: DataFrame) -> DataFrame:
         places.join(large, "place", "left")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1)))
-        .select("place", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_id", "doc_id")
+        .select("place", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                "set_id", "n_shingles", "total")
     )
 
 
@@ -274,12 +307,17 @@ def similar_documents(docs: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = stage(
         texts.mapInArrow(_postings(levels, threshold, buckets), "bucket bigint, tokens binary, sets binary")
-        .groupBy("bucket").applyInArrow(_meet, "place bigint, set_id bigint").distinct(),
+        .groupBy("bucket")
+        .applyInArrow(_meet(threshold), "place bigint, set_id bigint, n_shingles bigint, shares bigint")
+        .groupBy("place", "set_id", "n_shingles").agg(F.sum("shares").alias("shares")),
         "ngram-join")
-    firsts = members.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    met = _tiles(places.join(firsts, "set_id"))
-    links = gathered(met.join(texts, "doc_id").drop("doc_id"), ["place", "low", "high"]).mapInArrow(
+    totals = places.groupBy("set_id").agg(F.sum("shares").alias("total"))
+    tile = ["place", "low", "high"]
+    met = gathered(_tiles(places.join(totals, "set_id")), tile).mapInArrow(
+        _could_link(threshold), "place bigint, low bigint, high bigint, set_id bigint")
+    firsts = members.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    met = met.join(firsts, "set_id")
+    links = gathered(met.join(texts, "doc_id").drop("doc_id"), tile).mapInArrow(
         _verify(levels, threshold), "a bigint, b bigint")
 
     roots = connected_components(links).toDF("set_id", "root")
