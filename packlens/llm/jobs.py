@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from packlens.llm.language import LanguageModel, held_out, identify_languages
+from packlens.llm.licenses import scan_licenses
 from packlens.llm.ngram_join import similar_documents
+from packlens.llm.sharding import interleaved_shards
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +18,28 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its shingle count and the group of near copies it belongs to."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def mixture_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards that all match the mixture of sources.
+
+    ``law`` names what the shards keep equal, their row counts; growing to one
+    more shard deals all rows anew, so ``grown_shard`` is null.
+    """
+    dealt = interleaved_shards(_table(spark, tables_dir, "documents"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = LanguageModel.fit(docs.where(~held_out(F.col("doc_id"))))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
