@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.llm.language import LanguageModel, held_out, identify_languages
 from packlens.llm.licenses import scan_licenses
 from packlens.llm.ngram_join import similar_documents
+from packlens.llm.packing import pack_documents
 from packlens.llm.sharding import interleaved_shards
 
 
@@ -43,3 +46,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = LanguageModel.fit(docs.where(~held_out(F.col("doc_id"))))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
