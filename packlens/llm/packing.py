@@ -19,8 +19,8 @@ from packlens.session import stage
 CAPACITY = 4096
 END_ID = 1
 PATTERN_DOCS = 8
-PATTERNS_PER_LENGTH = 6
-SWEEPS = 30
+PATTERNS_PER_LENGTH = 2
+SWEEPS = 10
 
 Pattern = tuple[int, ...]
 

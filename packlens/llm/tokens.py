@@ -55,7 +55,13 @@ class WordTokenizer:
         if len(self.ids) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the first half is the one worth keeping.
             self.ids = dict(islice(self.ids.items(), REMEMBERED_WORDS // 2))
-        new = list(set(words).difference(self.ids))
+        new = []
+        model = self.tokenizer.model
+        for w in set(words).difference(self.ids):
+            if self.lowers and w.isalpha():  # ASCII letters only: one word, which needs no normalising
+                self.ids[w] = np.array([t.id for t in model.tokenize(w.decode())], dtype="<u4").tobytes()
+            else:
+                new.append(w)
         plain = [w.decode("utf-8", "replace") for w in new]
         if any(map(self.special.search, new)):
             found = [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch(plain, add_special_tokens=False)]

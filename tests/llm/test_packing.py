@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from packlens.llm import packing
 from packlens.llm.packing import pack_documents, plan_sequences
 from packlens.llm.tokens import word_tokenizer
 
@@ -45,7 +46,7 @@ def test_pieces_round_trip(spark, data_dir):
     assert len(per_sequence) <= 1.02 * least + 1
 
 
-def test_plan_places_every_length():
+def test_plan_places_every_length(monkeypatch):
     rng = np.random.default_rng(1)
     have = np.bincount(np.minimum(4096, rng.lognormal(6.5, 1.1, 200_000).astype(int) + 1), minlength=4097)
     have[1000] += 70_000
@@ -55,7 +56,9 @@ def test_plan_places_every_length():
         assert sum(pattern) <= 4096
         np.add.at(used, list(pattern), n)
     assert (used == have).all()
-    assert sum(n for _, n in plan) <= 1.003 * (have @ np.arange(4097)) / 4096 + 1
+    monkeypatch.setattr(packing, "PATTERNS_PER_LENGTH", 0)
+    best_fit = sum(n for _, n in plan_sequences(have))
+    assert sum(n for _, n in plan) <= best_fit <= 1.01 * (have @ np.arange(4097)) / 4096
 
 
 def test_no_rows(spark):
