@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from packlens.llm.language import LanguageModel, held_out, identify_languages
 from packlens.llm.licenses import scan_licenses
+from packlens.llm.mixing import document_tree, mix_sources, word_count
 from packlens.llm.ngram_join import similar_documents
 from packlens.llm.packing import pack_documents
+from packlens.llm.privacy import replace_personal_data
 from packlens.llm.sharding import interleaved_shards
 
 
@@ -52,3 +54,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Every document's place in training sequences of 4096 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+# Weights of the training mixture, by path of domain, language and source; siblings not named weigh 1.
+MIXTURE = {("book",): 2.0, ("article",): 3.0, ("note",): 1.0} | {
+    (domain, "en"): 3.0 for domain in ("book", "article", "note")}
+# Surrogates are stable under one key; a deployment passes its own.
+SURROGATE_KEY = "packlens"
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents, with their epochs, whose tokens follow the mixture's weights."""
+    picked = mix_sources(_table(spark, tables_dir, "documents"), document_tree(), MIXTURE)
+    return picked.select("doc_id", "mix_epoch", *[c.alias(n) for n, c in document_tree().items()], word_count().alias("n_tokens"))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, SURROGATE_KEY)

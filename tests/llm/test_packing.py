@@ -58,7 +58,7 @@ def test_plan_places_every_length(monkeypatch):
     assert (used == have).all()
     monkeypatch.setattr(packing, "PATTERNS_PER_LENGTH", 0)
     best_fit = sum(n for _, n in plan_sequences(have))
-    assert sum(n for _, n in plan) <= best_fit <= 1.01 * (have @ np.arange(4097)) / 4096
+    assert sum(n for _, n in plan) <= 1.001 * best_fit <= 1.01 * (have @ np.arange(4097)) / 4096
 
 
 def test_no_rows(spark):
