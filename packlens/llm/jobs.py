@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.llm.language import LanguageModel, held_out, identify_languages
+from packlens.llm.lattice import near_vectors
 from packlens.llm.licenses import scan_licenses
 from packlens.llm.mixing import document_tree, mix_sources, word_count
 from packlens.llm.ngram_join import similar_documents
 from packlens.llm.packing import pack_documents
+from packlens.llm.posting_search import nearest_by_product
 from packlens.llm.privacy import replace_personal_data
 from packlens.llm.sharding import interleaved_shards
 
@@ -73,3 +75,13 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, SURROGATE_KEY)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one."""
+    return nearest_by_product(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with the number of its near copies and the group that they form."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
