@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer is an optional minus sign followed by digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A number: optional minus, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def is_integer_text(text: Column) -> Column:

@@ -89,6 +89,15 @@ def bytes_as_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is a JSON object with nothing but white space around it.
+
+    Parsers stop after the first object; as the element of an array the text is read to its end.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$") & whole, F.lit(False))
+
+
 def _any_bad_element(arr: Column) -> Column:
     return F.exists(arr, lambda x: ~is_integer_text(x))
 
@@ -110,7 +119,7 @@ def decode_payloads(df: DataFrame, text_col: str, *, not_utf8_col: str | None =
         parsed[_BAD].isNotNull(), F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)[_BAD].isNull()
     )
     blank = ~not_utf8 & (text.isNull() | text.rlike(r"^\s*$"))
-    object_shaped = F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
+    object_shaped = is_one_object(text)
     broken = (
         not_utf8
         | ~object_shaped

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
+from packlens.functions import cells as C
 from packlens.functions.payload import PACKET_COLUMNS
 from packlens.functions.rowkey import key_hex
 from packlens.operators import cell_analytics as CA
@@ -174,7 +175,8 @@ def internal_resistance(spark: SparkSession, tables: str) -> DataFrame:
 
 def current_limit(spark: SparkSession, tables: str) -> DataFrame:
     """The classic current limit: slot 499's voltage plus 150 A."""
-    return _features(spark, tables).select("row_key", "maxCurrent")
+    limit = C.current_limit(F.col("volt"), PARAMS.limit_slot, PARAMS.max_current_a)
+    return kept_packets(_store(spark, tables), PARAMS).select("row_key", limit.alias("maxCurrent"))
 
 
 def state_of_power(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,27 +191,34 @@ def valid_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def cell_power(spark: SparkSession, tables: str) -> DataFrame:
     """Power (W) of each valid cell, signed like the pack current."""
-    rows = CA.cell_rows(_features(spark, tables), PARAMS, ["current"])
-    return rows.select("row_key", "slot", (F.col("volt").cast("double") * F.col("current") / 10000).alias("power"))
+    slots = kept_packets(_store(spark, tables), PARAMS).select("row_key", "current", F.posexplode("volt").alias("slot", "volt"))
+    return slots.where(F.col("volt") > PARAMS.valid_above_mv).select("row_key", "slot", (F.col("volt").cast("double") * F.col("current") / 10000).alias("power"))
 
 
 def _report_columns(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     return _report_stats(spark, tables).select("row_key", *cols)
 
 
+def _voltage_columns(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
+    """Statistics that need no earlier packet, and so no ordering of packets."""
+    none = F.lit(None).cast("array<double>")
+    kept = kept_packets(_store(spark, tables), PARAMS).select("row_key", "volt", "current", none.alias("ir"), none.alias("sop"))
+    return with_statistics(kept, PARAMS).select("row_key", *cols)
+
+
 def pack_power(spark: SparkSession, tables: str) -> DataFrame:
     """Pack power in kW of each kept packet."""
-    return _report_columns(spark, tables, "sumPower")
+    return _voltage_columns(spark, tables, "sumPower")
 
 
 def voltage_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Mean valid-cell voltage of each kept packet."""
-    return _report_columns(spark, tables, "voltAvg")
+    return _voltage_columns(spark, tables, "voltAvg")
 
 
 def voltage_std(spark: SparkSession, tables: str) -> DataFrame:
     """Population standard deviation of valid-cell voltage."""
-    return _report_columns(spark, tables, "voltStd")
+    return _voltage_columns(spark, tables, "voltStd")
 
 
 def resistance_mean(spark: SparkSession, tables: str) -> DataFrame:
@@ -800,10 +809,11 @@ def device_clustering_ir_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cell_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Cells of packets from 2025-03-22 on, scored against per-slot baselines learned on earlier packets."""
+    """Cells of the latest 30 percent of packets, scored against per-slot baselines learned on those before."""
     from packlens.operators import models
 
     features = stage(_features(spark, tables).select("row_key", "imei", "timeIn", "current", "isWarmup", "volt", "ir", "sop"), "anomaly-features")
-    split = 1742601600
+    split = features.select(F.percentile_approx("timeIn", 0.7)).first()[0]
+    split = 0 if split is None else split
     baselines = models.cell_baselines(features, PARAMS, train_before=split)
     return models.score_cells(features.where(F.col("timeIn") >= split), baselines, PARAMS)

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 _SPAN = "_span"
-# Bucket of rows whose time is null: they sort first, so they go before every bucket.
-_NULL_TIME_BUCKET = -(2**62)
+_HOUR = "_hour"
+# Hour of rows whose time is null: they sort first, so it comes before every other.
+_NO_HOUR = -(2**62)
 
 
 def _order(cols: Sequence[str], reverse: bool) -> list[Column]:
@@ -41,32 +42,25 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], time_col: str, rows_per_b
                    reverse: bool = False) -> DataFrame:
     """Adds ``_bucket``: 0 for groups of at most ``rows_per_bucket`` rows, time buckets for busier ones.
 
-    Busy groups are found with a partial (map-side) count, so the hot key
-    never gathers in one task.  There are at most rows / rows_per_bucket busy
-    groups; adaptive execution broadcasts that table when its measured size
-    is below the broadcast threshold and otherwise splits skewed partitions
-    of the join.  With ``reverse`` bucket numbers descend with time, for
-    steps that look at later rows.
+    Rows are counted per group and hour with a partial (map-side) count.  A busy
+    group's running total over its hours gives the buckets, so they hold about
+    ``rows_per_bucket`` rows each however its packets spread over time; only a
+    single hour is never split.  Adaptive execution broadcasts the table of
+    busy hours when its measured size is below the broadcast threshold and
+    otherwise splits skewed partitions of the join.  With ``reverse`` bucket
+    numbers descend with time, for steps that look at later rows.
     """
-    n = F.count(F.lit(1))
+    hour = F.coalesce(F.floor(F.col(time_col) / 3600).cast("bigint"), F.lit(_NO_HOUR))
+    per_hour = df.groupBy(*keys, hour.alias(_HOUR)).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
     busy = (
-        df.groupBy(*keys)
-        .agg(n.alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"))
-        .where(F.col("_n") > F.lit(rows_per_bucket))
-        .select(
-            *keys,
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
-            ).cast("bigint").alias(_SPAN),
-        )
-    )
-    bucket = F.coalesce(F.floor(F.col(time_col) / F.col(_SPAN)), F.lit(_NULL_TIME_BUCKET))
-    if reverse:
-        bucket = -bucket
-    return df.join(busy, on=list(keys), how="left").withColumn(
-        _BUCKET, F.when(F.col(_SPAN).isNull(), F.lit(0).cast("bigint")).otherwise(bucket.cast("bigint"))
+        per_hour.withColumn("_total", F.sum("_n").over(group))
+        .withColumn("_before", F.sum("_n").over(group.orderBy(_HOUR)) - F.col("_n"))
+        .where(F.col("_total") > rows_per_bucket)
+        .select(*keys, _HOUR, F.floor(F.col("_before") / rows_per_bucket).cast("bigint").alias(_SPAN))
     )
+    bucket = F.coalesce(-F.col(_SPAN) if reverse else F.col(_SPAN), F.lit(0).cast("bigint"))
+    return df.withColumn(_HOUR, hour).join(busy, on=[*keys, _HOUR], how="left").drop(_HOUR).withColumn(_BUCKET, bucket)
 
 
 def with_earlier(df: DataFrame, *, keys: Sequence[str], order: Sequence[str], offset: int,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions import cells as C
-from packlens.functions.numbers import DIGITS_PATTERN, INTEGER_PATTERN
+from packlens.functions.numbers import INTEGER_PATTERN
 from packlens.functions.rowkey import build_key, key_hex
 
 
@@ -45,7 +45,7 @@ def keyed_packets(packets: DataFrame) -> DataFrame:
     Only packets whose imei, type, timeIn and seq are integers get a key.
     """
     usable = (
-        F.col("imei").rlike(DIGITS_PATTERN)
+        F.col("imei").rlike(INTEGER_PATTERN)
         & F.col("imei").try_cast("bigint").isNotNull()
         & F.col("type").rlike(INTEGER_PATTERN)
         & F.col("type").try_cast("bigint").isNotNull()

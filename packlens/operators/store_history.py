@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlens.functions.payload import bytes_as_text
+from packlens.functions.payload import bytes_as_text, is_one_object
 from packlens.functions.rowkey import key_hex, key_parts
 from packlens.sources.store import is_entry
 
@@ -59,7 +59,7 @@ def nonempty_records(store: DataFrame, family: str = "c", qualifier: str = "valu
     entries = store.where(is_entry(family, qualifier)).select("row_key", "version_ts", "value").distinct()
     text = bytes_as_text(F.col("value"))
     keys = F.json_object_keys(text)
-    shaped = F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
+    shaped = is_one_object(text)
     counted = entries.select(
         "row_key", "version_ts", F.when(shaped, F.size(F.array_distinct(keys))).alias("n_fields")
     )

@@ -57,30 +57,19 @@ def resistance_without_warmup(features: DataFrame, params: ReportParams = Report
     return _stats_over(staged, "_sops", "Sop").select("row_key", "IRAvg", "IRStd", "SopAvg", "SopStd")
 
 
-def limit_by_temperature(limits: DataFrame, max_bands: int = 10_000, default: float = 150.0):
+def limit_by_temperature(limits: DataFrame, default: float = 150.0):
     """A Column function mapping a temperature (degC) to the allowed current of its band.
 
-    The band table is a small fixed dimension table (a handful of rows); it
-    is read once and turned into one CASE expression in band_id order, so the
-    lowest matching band wins and no join is needed.  Tables larger than
-    ``max_bands`` are refused.
+    The bands become one array in band_id order through a scalar subquery, and
+    the first matching band wins, so no join is needed.
     """
-    rows = limits.select("band_id", "temp_from_c", "temp_to_c", "max_current_a").orderBy("band_id").limit(max_bands + 1).collect()
-    if len(rows) > max_bands:
-        raise ValueError(f"current limit table has more than {max_bands} bands")
+    bands = limits.agg(
+        F.array_sort(F.collect_list(F.struct("band_id", "temp_from_c", "temp_to_c", "max_current_a")))
+    ).scalar()
 
     def lookup(temp):
-        expr = None
-        for r in rows:
-            cond = F.lit(True)
-            if r["temp_from_c"] is not None:
-                cond = cond & (temp >= F.lit(r["temp_from_c"]))
-            if r["temp_to_c"] is not None:
-                cond = cond & (temp < F.lit(r["temp_to_c"]))
-            value = F.lit(r["max_current_a"]).cast("double")
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        fallback = F.lit(default).cast("double")
-        return fallback if expr is None else F.coalesce(expr.otherwise(fallback), fallback)
+        fits = lambda b: F.coalesce(temp >= b["temp_from_c"], F.lit(True)) & F.coalesce(temp < b["temp_to_c"], F.lit(True))
+        return F.coalesce(F.get(F.filter(bands, fits), F.lit(0))["max_current_a"].cast("double"), F.lit(default))
 
     return lookup
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
-from packlens.functions.numbers import DIGITS_PATTERN, INTEGER_PATTERN
+from packlens.functions.numbers import INTEGER_PATTERN
 from packlens.functions.payload import PACKET_COLUMNS, decode_payloads
 from packlens.functions.rowkey import build_key
 from packlens.operators.decode import decode_store
@@ -94,7 +94,7 @@ def store_candidates(feed: DataFrame, params: ReportParams = ReportParams()) ->
     """Each non-empty feed message as a store entry, keyed by its row key or one built from its header."""
     decoded = decode_feed(feed.where(F.col("payload").isNotNull() & (F.length("payload") > 0)), params)
     usable = (
-        F.coalesce(F.col("imei").rlike(DIGITS_PATTERN), F.lit(False))
+        F.coalesce(F.col("imei").rlike(INTEGER_PATTERN), F.lit(False))
         & F.col("imei").try_cast("bigint").isNotNull()
         & F.coalesce(F.col("type").rlike(INTEGER_PATTERN), F.lit(False))
         & F.col("timeIn").isNotNull()
