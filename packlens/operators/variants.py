@@ -57,21 +57,17 @@ def resistance_without_warmup(features: DataFrame, params: ReportParams = Report
     return _stats_over(staged, "_sops", "Sop").select("row_key", "IRAvg", "IRStd", "SopAvg", "SopStd")
 
 
-def limit_by_temperature(limits: DataFrame, default: float = 150.0):
-    """A Column function mapping a temperature (degC) to the allowed current of its band.
-
-    The bands become one array in band_id order through a scalar subquery, and
-    the first matching band wins, so no join is needed.
-    """
-    bands = limits.agg(
+def temperature_bands(limits: DataFrame):
+    """All bands as one array in band_id order, by a scalar subquery."""
+    return limits.agg(
         F.array_sort(F.collect_list(F.struct("band_id", "temp_from_c", "temp_to_c", "max_current_a")))
     ).scalar()
 
-    def lookup(temp):
-        fits = lambda b: F.coalesce(temp >= b["temp_from_c"], F.lit(True)) & F.coalesce(temp < b["temp_to_c"], F.lit(True))
-        return F.coalesce(F.get(F.filter(bands, fits), F.lit(0))["max_current_a"].cast("double"), F.lit(default))
 
-    return lookup
+def limit_at(bands, temp, default: float = 150.0):
+    """The allowed current of the first band that holds a temperature (degC), or the default."""
+    fits = lambda b: F.coalesce(temp >= b["temp_from_c"], F.lit(True)) & F.coalesce(temp < b["temp_to_c"], F.lit(True))
+    return F.coalesce(F.get(F.filter(bands, fits), F.lit(0))["max_current_a"].cast("double"), F.lit(default))
 
 
 def power_with_temperature_limit(features: DataFrame, limits: DataFrame,
@@ -81,10 +77,11 @@ def power_with_temperature_limit(features: DataFrame, limits: DataFrame,
     T is the numerically greatest temps element in whole degC (truncated);
     packets with no temperature, or in no band, keep the default limit.
     """
-    lookup = limit_by_temperature(limits, default=params.max_current_a)
     temp = C.tenths_to_whole(F.array_max("temps"))
-    staged = features.withColumn("maxTemp", temp).withColumn(
-        "maxCurrent", F.when(F.col("maxTemp").isNull(), F.lit(params.max_current_a)).otherwise(lookup(F.col("maxTemp")))
+    staged = _barrier(features, list(features.columns), temp.alias("maxTemp"), temperature_bands(limits).alias("_bands")).withColumn(
+        "maxCurrent",
+        F.when(F.col("maxTemp").isNull(), F.lit(params.max_current_a))
+        .otherwise(limit_at(F.col("_bands"), F.col("maxTemp"), params.max_current_a)),
     )
     staged = _barrier(
         staged, ["row_key", "volt", "maxTemp", "maxCurrent"],
