@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -24,6 +25,15 @@ def local_session(cores: int = 8, app: str = "packlens") -> SparkSession:
     )
 
 
+def share_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver found it, installed or not."""
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, here])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
