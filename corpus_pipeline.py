@@ -18,7 +18,7 @@ from packlens.llm.mixing import document_tree, mix_sources
 from packlens.llm.ngram_join import similar_documents
 from packlens.llm.packing import pack_documents
 from packlens.llm.privacy import replace_personal_data
-from packlens.session import stage
+from packlens.session import share_package, stage
 
 # A text whose likeliest language is less probable than this has no language to speak of.
 LEAST_PROBABLE = 0.5
@@ -76,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the documents of a folder of tables; each result is written and read again."""
+    share_package(spark)
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
