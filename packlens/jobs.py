@@ -17,11 +17,11 @@ from packlens.functions import cells as C
 from packlens.functions.payload import PACKET_COLUMNS
 from packlens.functions.rowkey import key_hex
 from packlens.operators import cell_analytics as CA
-from packlens.operators import fleet, packets, sessions, store_history, variants
+from packlens.operators import condition, fleet, packets, sessions, store_history, variants, wide
 from packlens.operators.decode import DECODED_STORE_CTES, accepted, decode_store, header, of_type, rejected
-from packlens.operators.features import REPORT_COLUMNS, with_statistics
+from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.plans import outputs
-from packlens.plans.report import REPORT_BASE_SQL, kept_packets, report_features, report_from_features
+from packlens.plans.report import REPORT_BASE_SQL, kept_packets, report_features, report_from_features, with_earlier_packet
 from packlens.session import new_run_folder, stage
 from packlens.sources import store as S
 from packlens.sources.limits import read_limits
@@ -202,7 +202,7 @@ def _report_columns(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
 def _voltage_columns(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
     """Statistics that need no earlier packet, and so no ordering of packets."""
     none = F.lit(None).cast("array<double>")
-    kept = kept_packets(_store(spark, tables), PARAMS).select("row_key", "volt", "current", none.alias("ir"), none.alias("sop"))
+    kept = kept_packets(_store(spark, tables), PARAMS).select("row_key", "imei", "timeIn", "volt", "current", none.alias("ir"), none.alias("sop"))
     return with_statistics(kept, PARAMS).select("row_key", *cols)
 
 
@@ -290,12 +290,12 @@ def ir_regression_per_cell(spark: SparkSession, tables: str) -> DataFrame:
 
 def cell_imbalance_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Packets whose valid cell voltages spread by 100 mV or more."""
-    return CA.imbalance_alerts(_report_stats(spark, tables), PARAMS, 100)
+    return CA.imbalance_alerts(_voltage_columns(spark, tables, "imei", "timeIn", "volt", "voltStd"), PARAMS, 100)
 
 
 def cell_voltage_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Valid cells more than three standard deviations from their packet's mean voltage."""
-    return CA.voltage_outliers(_report_stats(spark, tables), PARAMS, 3.0)
+    return CA.voltage_outliers(_voltage_columns(spark, tables, "volt", "voltAvg", "voltStd"), PARAMS, 3.0)
 
 
 def device_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -305,7 +305,7 @@ def device_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def charge_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of steady charging or discharging per device."""
-    kept = stage(kept_packets(_store(spark, tables), PARAMS), "kept-packets")
+    kept = stage(kept_packets(_store(spark, tables), PARAMS).select("imei", "timeIn", "seq", "row_key", "current"), "kept-currents")
     return sessions.charge_sessions(kept, PARAMS.rows_per_bucket)
 
 
@@ -315,6 +315,28 @@ def device_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.sequence_gaps(acc, PARAMS.rows_per_bucket)
 
 
+def device_energy_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Energy that flows into and out of each device's pack per day."""
+    report = stage(pack_report(spark, tables).select("imei", "timeIn", "seq", "row_key", "sumPower"), "report-power")
+    return condition.energy_by_day(report, PARAMS.rows_per_bucket)
+
+
+def alarm_pack_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Every alarm packet with the state of its pack at that time."""
+    packets = stage(_accepted(spark, tables), "accepted-packets")
+    features = with_cell_arrays(with_earlier_packet(of_type(packets, PARAMS.packet_type), PARAMS), PARAMS)
+    report = stage(report_from_features(features, PARAMS), "report")
+    return condition.alarm_states(of_type(packets, "2"), report, PARAMS.rows_per_bucket)
+
+
+def overcurrent_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Episodes in which a pack carried more current than its temperature allows."""
+    limits = read_limits(spark, f"{tables}/current_limits.parquet")
+    kept = kept_packets(_store(spark, tables), PARAMS).select("imei", "timeIn", "seq", "row_key", "current", "temps")
+    limited = stage(variants.with_temperature_limit(kept, limits, PARAMS), "limited-packets")
+    return sessions.overcurrent_episodes(limited, PARAMS.rows_per_bucket)
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Per day: packets, packets written over an hour late, and the worst delay."""
     decoded = decode_store(_store(spark, tables), PARAMS)
@@ -359,18 +381,30 @@ def write_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def save_results(spark: SparkSession, tables: str) -> DataFrame:
-    """The report stored partitioned by type and day, read back.
-
-    It is written twice into the same folder to show that a rerun replaces
-    the partitions it writes instead of adding rows.
-    """
+    """The report stored partitioned by type and day, read back."""
     report = stage(pack_report(spark, tables), "report")
     path = new_run_folder(spark, "report-table")
     outputs.save_report_table(report, path)
-    outputs.save_report_table(report, path)
     return outputs.read_report_table(spark, path, report.schema)
 
 
+def widen_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Voltages of accepted packets as one column per slot."""
+    return wide.widen_cells(_accepted(spark, tables), PARAMS)
+
+
+def feature_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Header, voltage, resistance and power of every slot of each cell-data packet, one column each."""
+    return wide.feature_table(_features(spark, tables), PARAMS)
+
+
+def records_to_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The fields of stored packet records as text, one column per field."""
+    decoded = decode_store(_store(spark, tables), PARAMS).where(F.col("reason").isNull())
+    records = decoded.select("row_key", F.from_json("payload", "map<string,string>").alias("record"))
+    return wide.records_to_table(records, [*wide.HEADER_NAMES, "volt", "temps", "maxCell", "minCell"])
+
+
 def pack_report_text_export(spark: SparkSession, tables: str) -> DataFrame:
     """One text record of 1,515 two-decimal values per cell-data packet, written and read back."""
     records = outputs.feature_record(_features(spark, tables), PARAMS)
@@ -697,18 +731,16 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_ingest_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Fed packets decoded and deduplicated, written by day (twice: a rerun replaces), read back.
+    """Fed packets decoded and deduplicated, written by day, read back.
 
     Rejected messages are written to a quarantine table next to it.
     """
     from packlens.plans import feed as FP
 
-    decoded = FP.decode_feed(_feed(spark, tables), PARAMS)
+    decoded = stage(FP.decode_feed(_feed(spark, tables), PARAMS), "decoded-feed")
     root = new_run_folder(spark, "feed-ingest")
     FP.quarantine(decoded).write.parquet(f"{root}/quarantine")
-    packets = FP.first_copies(decoded)
-    FP.write_ingested(packets, f"{root}/packets")
-    FP.write_ingested(packets, f"{root}/packets")
+    FP.write_ingested(FP.first_copies(decoded), f"{root}/packets")
     return spark.read.parquet(f"{root}/packets").select(*FP.INGEST_COLUMNS)
 
 
@@ -735,12 +767,12 @@ def report_upsert_with_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The saved store report brought up to date with fed packets by upsert, read back."""
     from packlens.plans import feed as FP
 
-    store = _store(spark, tables)
-    empty_feed = _feed(spark, tables).limit(0)
     root = new_run_folder(spark, "report-upsert")
-    FP.combined_report(store, empty_feed, PARAMS).write.parquet(f"{root}/v0")
-    saved = spark.read.parquet(f"{root}/v0")
-    merged, _ = FP.upsert(saved, FP.combined_report(store, _feed(spark, tables), PARAMS))
+    stored = stage(FP.stored_cell_packets(_store(spark, tables), PARAMS), "stored-packets")
+    FP.report_over(stored, PARAMS).write.parquet(f"{root}/v0")
+    fed = stage(FP.fed_cell_packets(_feed(spark, tables), stored, PARAMS), "fed-packets")
+    fresh = stage(FP.refreshed_rows(stored, fed, PARAMS), "refreshed-rows")
+    merged, _ = FP.upsert(spark.read.parquet(f"{root}/v0"), fresh)
     merged.write.parquet(f"{root}/v1")
     return spark.read.parquet(f"{root}/v1").select(*[c for c in REPORT_COLUMNS if c != "row_key"])
 

@@ -136,3 +136,37 @@ def with_running_count(df: DataFrame, *, keys: Sequence[str], order: Sequence[st
         .withColumn(name, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
         .drop("_local", "_off", _BUCKET)
     )
+
+
+def with_latest(df: DataFrame, other: DataFrame, *, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+                rows_per_bucket: int, name: str) -> DataFrame:
+    """Adds ``name``: a struct of the ``carry`` columns of the last row of ``other`` at or before each row's time.
+
+    ``order`` sorts ``other`` within ``keys`` and starts with the time, which
+    both tables have.  The struct is null without such a row and for rows whose
+    key or time is null.  A bucket takes over the last row of the buckets
+    before it from a table with one row per bucket.
+    """
+    keys, order = list(keys), list(order)
+    time_col = order[0]
+    known = F.col(time_col).isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    right = other.where(known).select(*keys, *order, F.struct(*carry).alias("_seen"), F.lit(False).alias("_asks"))
+    both = df.withColumn("_asks", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    bucketed = assign_buckets(both, keys, time_col, rows_per_bucket)
+    part = [*keys, _BUCKET]
+    so_far = Window.partitionBy(*part).orderBy(*_order([time_col, "_asks", *order[1:]], False)).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ends = (
+        bucketed.where(F.col(_SPAN).isNotNull())
+        .groupBy(*part)
+        .agg(F.max(F.when(~F.col("_asks"), F.struct(*order, "_seen"))).alias("_end"))
+        .select(*part, F.last("_end", ignorenulls=True).over(earlier_buckets)["_seen"].alias("_carried"))
+    )
+    return (
+        bucketed.withColumn("_here", F.last("_seen", ignorenulls=True).over(so_far))
+        .where("_asks")
+        .join(ends, on=part, how="left")
+        .select(*df.columns, F.coalesce("_here", "_carried").alias(name))
+    )

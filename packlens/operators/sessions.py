@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.ordered import with_earlier, with_running_count
+from packlens.session import stage
 
 DEVICE_ORDER = ["timeIn", "seq", "row_key"]
 
@@ -32,7 +33,7 @@ def charge_sessions(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800
         & F.coalesce(F.col("prev.sign") == F.col("sign"), F.lit(False))
         & F.coalesce(F.col("timeIn") - F.col("prev.timeIn") <= max_gap_s, F.lit(False))
     )
-    flagged = prev.withColumn("in_session", charging).withColumn("starts", charging & ~continues).drop("prev")
+    flagged = stage(prev.withColumn("in_session", charging).withColumn("starts", charging & ~continues).drop("prev"), "session-starts")
     numbered = with_running_count(
         flagged, keys=["imei"], order=DEVICE_ORDER, flag="starts", time_col="timeIn",
         rows_per_bucket=rows_per_bucket, name="session",
@@ -50,3 +51,37 @@ def charge_sessions(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800
         )
         .drop("session")
     )
+
+
+def overcurrent_episodes(limited: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800) -> DataFrame:
+    """Runs of a device's consecutive packets that all carry more than ``maxCurrent``, each soon after the one before.
+
+    ``limited`` is a staged table of kept packets with ``maxCurrent``.  A
+    packet without a time is a run of its own; one without a current is in
+    none.  One row per run: start_row_key, imei, start_time_in, end_time_in,
+    packets and max_excess_a.
+    """
+    excess = F.abs(F.col("current")) / 10 - F.col("maxCurrent")
+    base = limited.select("imei", *DEVICE_ORDER, excess.alias("excess")).withColumn("over", F.coalesce(F.col("excess") > 0, F.lit(False)))
+    prev = with_earlier(
+        base, keys=["imei"], order=DEVICE_ORDER, offset=1, carry=["timeIn", "over"],
+        time_col="timeIn", rows_per_bucket=rows_per_bucket, name="prev",
+    )
+    continues = F.coalesce(F.col("prev.over") & (F.col("timeIn") - F.col("prev.timeIn") <= max_gap_s), F.lit(False))
+    flagged = stage(prev.withColumn("starts", F.col("over") & ~continues).drop("prev"), "episode-starts")
+    numbered = with_running_count(
+        flagged, keys=["imei"], order=DEVICE_ORDER, flag="starts", time_col="timeIn",
+        rows_per_bucket=rows_per_bucket, name="episode",
+    )
+    return (
+        numbered.where("over")
+        .groupBy("imei", "episode")
+        .agg(
+            F.max(F.when(F.col("starts"), F.col("row_key"))).alias("start_row_key"),
+            F.max(F.when(F.col("starts"), F.col("timeIn"))).alias("start_time_in"),
+            F.max("timeIn").alias("end_time_in"),
+            F.count(F.lit(1)).alias("packets"),
+            F.max("excess").alias("max_excess_a"),
+        )
+        .select("start_row_key", "imei", "start_time_in", "end_time_in", "packets", "max_excess_a")
+    )

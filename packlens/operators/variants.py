@@ -70,19 +70,26 @@ def limit_at(bands, temp, default: float = 150.0):
     return F.coalesce(F.get(F.filter(bands, fits), F.lit(0))["max_current_a"].cast("double"), F.lit(default))
 
 
+def with_temperature_limit(packets: DataFrame, limits: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Adds ``maxTemp`` (whole degC, null without temperatures) and ``maxCurrent`` (A) of its band.
+
+    Packets with no temperature, or in no band, keep the default limit.
+    """
+    cols = [c for c in packets.columns if c not in ("maxTemp", "maxCurrent")]
+    temp = C.tenths_to_whole(F.array_max("temps"))
+    staged = _barrier(packets, cols, temp.alias("maxTemp"), temperature_bands(limits).alias("_bands"))
+    limit = F.when(F.col("maxTemp").isNull(), F.lit(params.max_current_a)).otherwise(
+        limit_at(F.col("_bands"), F.col("maxTemp"), params.max_current_a))
+    return staged.withColumn("maxCurrent", limit).drop("_bands")
+
+
 def power_with_temperature_limit(features: DataFrame, limits: DataFrame,
                                  params: ReportParams = ReportParams()) -> DataFrame:
     """SOP statistics with the current limit of the packet's temperature band instead of 150 A.
 
-    T is the numerically greatest temps element in whole degC (truncated);
-    packets with no temperature, or in no band, keep the default limit.
+    T is the numerically greatest temps element in whole degC (truncated).
     """
-    temp = C.tenths_to_whole(F.array_max("temps"))
-    staged = _barrier(features, list(features.columns), temp.alias("maxTemp"), temperature_bands(limits).alias("_bands")).withColumn(
-        "maxCurrent",
-        F.when(F.col("maxTemp").isNull(), F.lit(params.max_current_a))
-        .otherwise(limit_at(F.col("_bands"), F.col("maxTemp"), params.max_current_a)),
-    )
+    staged = with_temperature_limit(features, limits, params)
     staged = _barrier(
         staged, ["row_key", "volt", "maxTemp", "maxCurrent"],
         C.state_of_power(F.col("volt"), F.col("ir"), F.col("current"), F.col("maxCurrent")).alias("_sopt"),

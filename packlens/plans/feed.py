@@ -3,7 +3,7 @@ merging fed packets into the store and keeping the saved report current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
@@ -13,7 +13,8 @@ from packlens.functions.rowkey import build_key
 from packlens.operators.decode import decode_store
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.operators.fleet import utc_day
-from packlens.operators.ordered import with_earlier
+from packlens.operators.ordered import with_earlier, with_running_count
+from packlens.session import stage
 
 IDENTITY = ["imei", "type", "timeIn", "seq"]
 INGEST_COLUMNS = [*PACKET_COLUMNS, "feed_id", "received_at", "gateway", "copies"]
@@ -135,28 +136,58 @@ def merge_into_store(store: DataFrame, feed: DataFrame, params: ReportParams = R
     return store.distinct().unionByName(new), no_key
 
 
-def combined_report(store: DataFrame, feed: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
-    """The report over store and feed packets together, keyed by (imei, timeIn, seq).
+def stored_cell_packets(store: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """The store's cell-data packets, one per identity."""
+    packets = store_packets_by_identity(store, params).where(F.col("type") == params.packet_type)
+    return packets.select(*PACKET_COLUMNS, F.lit(0).alias("_src"))
 
-    For an identity in both, the store's packet wins; feed copies give way
-    to the earliest message.  Devices are ordered by timeIn, seq, then store
-    before feed.
+
+def fed_cell_packets(feed: DataFrame, stored: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Cell-data packets that only the feed has: the earliest message of each identity."""
+    packets = first_copies(decode_feed(feed, params)).where(F.col("type") == params.packet_type).dropna(subset=IDENTITY)
+    return packets.select(*PACKET_COLUMNS, F.lit(1).alias("_src")).join(stored.select(*IDENTITY), on=IDENTITY, how="left_anti")
+
+
+# A device's packets by time, then sequence number, then store before feed.
+_ORDER = ["timeIn", "seq", "_src"]
+
+
+def _report_rows(ordered: DataFrame, params: ReportParams) -> DataFrame:
+    report = with_statistics(with_cell_arrays(ordered, params), params)
+    return report.select(*[c for c in REPORT_COLUMNS if c != "row_key"])
+
+
+def report_over(packets: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """The report over a staged table of cell-data packets, keyed by (imei, timeIn, seq)."""
+    return _report_rows(with_earlier(
+        packets, keys=["imei"], order=_ORDER, offset=params.step, carry=["current", "volt"],
+        time_col="timeIn", rows_per_bucket=params.rows_per_bucket,
+    ), params)
+
+
+def refreshed_rows(stored: DataFrame, fed: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Report rows that fed packets add or change: their own and those of the ``step`` packets after each.
+
+    Reads each touched device from its first fed packet on, and the ``step``
+    packets before that; other devices are not computed.  Both inputs are
+    staged tables.
     """
-    s = store_packets_by_identity(store, params).select(*PACKET_COLUMNS).withColumn("_src", F.lit(0))
-    f = first_copies(decode_feed(feed, params)).where(
-        F.col("imei").isNotNull() & F.col("type").isNotNull() & F.col("timeIn").isNotNull() & F.col("seq").isNotNull()
-    ).select(*PACKET_COLUMNS).withColumn("_src", F.lit(1))
-    f = f.join(s.select(*IDENTITY), on=IDENTITY, how="left_anti")
-    kept = s.unionByName(f).where(F.col("type") == F.lit(params.packet_type))
-    from packlens.session import stage
-
-    kept = stage(kept, "combined-packets")
+    joined = stored.join(fed.groupBy("imei").agg(F.min("timeIn").alias("_first")), "imei")
+    last_first = Window.partitionBy("imei").orderBy(*[F.col(c).desc() for c in _ORDER])
+    before = joined.where("timeIn < _first").withColumn("_r", F.row_number().over(last_first)).where(F.col("_r") <= params.step)
+    history = joined.where("timeIn >= _first").drop("_first").unionByName(before.drop("_first", "_r")).unionByName(fed)
+    history = stage(history.withColumn("_is_fed", F.col("_src") == 1), "touched-history")
+    counted = stage(with_running_count(
+        history, keys=["imei"], order=_ORDER, flag="_is_fed", time_col="timeIn",
+        rows_per_bucket=params.rows_per_bucket, name="_fed",
+    ), "touched-packets")
     ordered = with_earlier(
-        kept, keys=["imei"], order=["timeIn", "seq", "_src"], offset=params.step, carry=["current", "volt"],
+        counted, keys=["imei"], order=_ORDER, offset=params.step, carry=["current", "volt", "_fed", "_src"],
         time_col="timeIn", rows_per_bucket=params.rows_per_bucket,
     )
-    report = with_statistics(with_cell_arrays(ordered, params), params)
-    return report.select(*[c for c in REPORT_COLUMNS if c != "row_key"])
+    # Fed packets from the earlier one to this one, both included, move what this one is compared with.
+    fed_before = F.coalesce(F.col("earlier._fed") - F.col("earlier._src"), F.lit(0))
+    return _report_rows(ordered.where(F.col("_fed") > fed_before), params)
 
 
 REPORT_KEY = ["imei", "timeIn", "seq"]
@@ -168,7 +199,8 @@ def upsert(saved: DataFrame, fresh: DataFrame, keys: list[str] = REPORT_KEY) ->
     Fresh rows are matched to saved rows by key (one equi-join); a row that
     equals its saved row in every column (nulls equal) is no change.  The
     others replace the saved row of their key or are inserted, so applying
-    the same fresh rows again changes nothing.
+    the same fresh rows again changes nothing.  ``fresh`` is read twice: pass a
+    staged table.
     """
     cols = [c for c in fresh.columns if c not in keys]
     old = saved.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in cols], F.lit(True).alias("_had"))
@@ -177,5 +209,5 @@ def upsert(saved: DataFrame, fresh: DataFrame, keys: list[str] = REPORT_KEY) ->
         same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
     matched = fresh.join(old, on=keys, how="left")
     changed = matched.where(F.col("_had").isNull() | ~same).select(*fresh.columns)
-    kept = saved.join(changed.select(*keys), on=keys, how="left_anti")
+    kept = saved.join(changed.select(*keys), on=keys, how="left_anti").select(*saved.columns)
     return kept.unionByName(changed), changed

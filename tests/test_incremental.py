@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from packlens import jobs
 from packlens.plans import feed as FP
 from packlens.plans import ranges
+from packlens.plans import outputs
 from packlens.plans.report import kept_packets, pack_report
+from packlens.session import stage
 from packlens.sources.feed import read_feed
 from packlens.sources.store import read_store
 
@@ -26,15 +28,20 @@ def test_ranges_add_up_to_the_full_report(spark, data_dir, tmp_path):
     assert differences(got, want) == []
 
 
-def test_upsert_twice_changes_nothing(spark, data_dir):
+def test_upsert_of_refreshed_rows_equals_a_full_report(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     store, feed = read_store(spark, f"{tables}/telemetry_kv.parquet"), read_feed(spark, f"{tables}/packet_feed.parquet")
-    fresh = FP.combined_report(store, feed)
-    merged, changed = FP.upsert(fresh, fresh)
-    assert changed.count() == 0
-    assert merged.count() == fresh.count()
-    keys = merged.groupBy("imei", "timeIn", "seq").count().where("count > 1").count()
-    assert keys == 0
+    stored = stage(FP.stored_cell_packets(store), "test")
+    fed = stage(FP.fed_cell_packets(feed, stored), "test")
+    saved = stage(FP.report_over(stored), "test")
+    fresh = stage(FP.refreshed_rows(stored, fed), "test")
+    merged, changed = FP.upsert(saved, fresh)
+    merged = stage(merged, "test")
+    full = FP.report_over(stage(stored.unionByName(fed), "test"))
+    assert differences(merged.toPandas(), full.toPandas()) == []
+    assert 0 < changed.count() <= fresh.count() < merged.count()
+    assert fresh.join(fed, "imei", "left_anti").count() == 0
+    assert FP.upsert(merged, fresh)[1].count() == 0
 
 
 def test_store_merge_is_idempotent(spark, data_dir):
@@ -54,3 +61,14 @@ def test_feed_ingest_groups_copies(spark, data_dir):
     accepted = decoded.where("reason is null").count()
     assert out.agg(F.sum("copies")).first()[0] == accepted
     assert out.select("feed_id").distinct().count() == out.count()
+
+
+def test_saving_again_replaces_rows(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    report = stage(jobs.pack_report(spark, tables), "test")
+    fed = stage(FP.first_copies(FP.decode_feed(read_feed(spark, f"{tables}/packet_feed.parquet"))), "test")
+    for _ in range(2):
+        outputs.save_report_table(report, str(tmp_path / "report"))
+        FP.write_ingested(fed, str(tmp_path / "fed"))
+    assert outputs.read_report_table(spark, str(tmp_path / "report"), report.schema).count() == report.count()
+    assert spark.read.parquet(str(tmp_path / "fed")).count() == fed.count()
