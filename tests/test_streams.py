@@ -48,3 +48,44 @@ def test_rejects_and_latest_match_batch(spark, data_dir, tmp_path):
         .select("imei", F.col("m.timeIn").alias("timeIn"), F.col("m.seq").alias("seq"))
     )
     assert differences(latest.select("imei", "timeIn", "seq").toPandas(), batch_latest.toPandas()) == []
+
+
+def test_late_counts_power_windows_and_silences_match_plain_python(spark, data_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    feed = _land(spark, data_dir, landing, [1, 2, 3])
+    messages = FP.decode_feed(feed).withColumn("at", F.unix_micros("received_at")).select(
+        "feed_id", "gateway", "at", "reason", "imei", "type", "timeIn", "seq", "current", "volt").collect()
+
+    late, times, packets = {}, {}, {}
+    for m in sorted(messages, key=lambda m: (m["at"], m["feed_id"])):
+        good = m["reason"] is None and m["timeIn"] is not None
+        count = late.setdefault((m["gateway"], m["at"] // 3_600_000_000 * 3600), [0, 0])
+        count[0] += 1
+        count[1] += good and m["at"] > (m["timeIn"] + 1800) * 1_000_000
+        if good and m["imei"] is not None:
+            times.setdefault(m["imei"], set()).add(m["timeIn"])
+            if m["type"] == "225":
+                packets.setdefault((m["imei"], m["timeIn"], m["seq"]), m)
+
+    streams = FeedStreams(spark, f"{landing}/*", str(tmp_path / "late"), files_per_batch=1)
+    got = streams.late_packet_counts(1800).withColumn("hour", F.unix_seconds("hour")).collect()
+    assert {(r["gateway"], r["hour"]): [r["messages"], r["late"]] for r in got} == late and len(got) == len(late)
+
+    streams = FeedStreams(spark, f"{landing}/*", str(tmp_path / "silence"), files_per_batch=1)
+    gaps = [(i, a, b, b - a) for i, t in times.items() for a, b in zip(sorted(t), sorted(t)[1:]) if b - a > 7200]
+    silent = streams.device_silence_alerts(7200).select("imei", "silent_from", "silent_to", "gap_s").collect()
+    assert sorted(map(tuple, silent)) == sorted(gaps)
+
+    windows = {}
+    for (imei, time_in, _), m in packets.items():
+        current = m["current"]
+        power = None if current is None else sum(v * current / 10000 for v in m["volt"] if v > 200) / 1000
+        windows.setdefault((imei, time_in // 600 * 600), []).append(power)
+    streams = FeedStreams(spark, f"{landing}/*", str(tmp_path / "power"), files_per_batch=1)
+    got = streams.device_power_windows(600).withColumn("at", F.unix_seconds("window_start")).collect()
+    assert {(r["imei"], r["at"]): r["packets"] for r in got} == {k: len(v) for k, v in windows.items()}
+    for r in got:
+        known = [p for p in windows[r["imei"], r["at"]] if p is not None]
+        assert (r["max_power_kw"] is None) == (not known)
+        if known:
+            assert abs(r["avg_power_kw"] - sum(known) / len(known)) < 1e-9 and abs(r["max_power_kw"] - max(known)) < 1e-9
