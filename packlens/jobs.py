@@ -22,7 +22,7 @@ from packlens.operators.decode import DECODED_STORE_CTES, accepted, decode_store
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.plans import outputs
 from packlens.plans.report import REPORT_BASE_SQL, kept_packets, report_features, report_from_features, with_earlier_packet
-from packlens.session import new_run_folder, stage
+from packlens.session import job_folder, new_run_folder, stage
 from packlens.sources import store as S
 from packlens.sources.limits import read_limits
 
@@ -782,7 +782,7 @@ def pack_report_time_range_resume(spark: SparkSession, tables: str) -> DataFrame
     from packlens.plans import ranges
 
     kept = ranges.staged_kept(kept_packets(_store(spark, tables), PARAMS))
-    runner = ranges.RangeRunner(spark, new_run_folder(spark, "report-ranges"), PARAMS)
+    runner = ranges.RangeRunner(spark, job_folder(spark, "report-ranges"), PARAMS)
     runner.run(kept, [(1741824000, 1742428800)])
     return runner.report()
 
@@ -793,7 +793,7 @@ def _streams(spark: SparkSession, tables: str, job: str):
     from packlens.streaming.feed_streams import FeedStreams
 
     # The file source watches a folder or a glob; the glob names the one feed file.
-    return FeedStreams(spark, f"{tables}/packet_feed.parque[t]", new_run_folder(spark, job), PARAMS)
+    return FeedStreams(spark, f"{tables}/packet_feed.parque[t]", job_folder(spark, job), PARAMS)
 
 
 def stream_packet_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/packlens/{job}/run-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of a job that can resume: below the session setting ``packlens.output.dir``, or else a new one.
+
+    A job that finds its own log or checkpoint there goes on where it stopped.
+    """
+    root = spark.conf.get("packlens.output.dir", None)
+    return f"{root.rstrip('/')}/{job}" if root else new_run_folder(spark, job)
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the shared work folder and reads it back.
 

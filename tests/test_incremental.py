@@ -72,3 +72,17 @@ def test_saving_again_replaces_rows(spark, data_dir, tmp_path):
         FP.write_ingested(fed, str(tmp_path / "fed"))
     assert outputs.read_report_table(spark, str(tmp_path / "report"), report.schema).count() == report.count()
     assert spark.read.parquet(str(tmp_path / "fed")).count() == fed.count()
+
+
+def test_jobs_resume_in_a_named_folder(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    spark.conf.set("packlens.output.dir", str(tmp_path))
+    try:
+        for job in (jobs.pack_report_time_range_resume, jobs.stream_packet_ingest):
+            first = job(spark, tables).toPandas()
+            files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part-*")}
+            assert files and differences(job(spark, tables).toPandas(), first) == []
+            # The second run found the work done and wrote nothing.
+            assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part-*")} == files
+    finally:
+        spark.conf.unset("packlens.output.dir")
