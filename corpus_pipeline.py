@@ -38,14 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, and one row of each id.
+    """Keeps the document with the smallest id of each group of near copies.
 
-    Documents that link with nothing, empty texts included, stay; so do rows without an id.
+    Documents that link with nothing, empty texts included, stay.  Rows of one
+    id but different texts are documents of their own, equal ones count once, and
+    a row without an id gives way to its near copies with one.
     """
-    groups = similar_documents(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(named.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,3 +25,13 @@ def test_stages_take_effect(spark, tmp_path):
     path = str(tmp_path)
     spark.createDataFrame([], columns).write.parquet(f"{path}/documents.parquet")
     assert corpus_pipeline.run(spark, path).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = [f"w{k}" for k in range(60)]
+    copy = lambda k: " ".join([*words[:k], "other", *words[k + 1 :]])
+    rows = [(5, " ".join(words)), (3, copy(0)), (None, copy(59)), (9, "one id"), (9, "two texts"), (9, "two texts"), (None, "no id"), (7, ""), (8, None)]
+    docs = spark.createDataFrame([(d, t, "en", "s", 1) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(
+        [(3, copy(0)), (9, "one id"), (9, "two texts"), (None, "no id"), (7, ""), (8, None)], key=str)
