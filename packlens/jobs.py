@@ -309,6 +309,13 @@ def charge_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.charge_sessions(kept, PARAMS.rows_per_bucket)
 
 
+def pack_capacity_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable capacity of each pack in ampere-hours, to follow battery health."""
+    columns = ["imei", "timeIn", "seq", "row_key", "current", "soc"]
+    kept = stage(kept_packets(_store(spark, tables), PARAMS).select(*columns), "kept-charge")
+    return sessions.capacity_estimates(kept, PARAMS.rows_per_bucket)
+
+
 def device_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Packets lost in transit per device, from gaps in the 16-bit sequence numbers."""
     acc = stage(_accepted(spark, tables).select("row_key", "imei", "timeIn", "seq"), "sequenced-packets")
@@ -831,6 +838,11 @@ def stream_pack_report(spark: SparkSession, tables: str) -> DataFrame:
     return _streams(spark, tables, "stream-report").pack_report()
 
 
+def stream_report_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Packets whose cells differ by 100 mV or whose mean resistance reaches 50 milliohm, raised as the feed streams."""
+    return _streams(spark, tables, "stream-alerts").report_alerts(100, 50.0)
+
+
 # --- learned views -------------------------------------------------------------------------
 
 def device_clustering_ir_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,28 +18,32 @@ from packlens.session import stage
 DEVICE_ORDER = ["timeIn", "seq", "row_key"]
 
 
-def charge_sessions(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800) -> DataFrame:
-    """One row per session: imei, start_time_in, start_seq, end_time_in, sign, packets, avg_current."""
-    base = kept.select("imei", "timeIn", "seq", "row_key", "current").withColumn(
-        "sign", F.signum(F.col("current")).cast("int")
-    )
+def _session_packets(kept: DataFrame, rows_per_bucket: int, max_gap_s: int) -> DataFrame:
+    """The packets that belong to a session, with its number ``session`` on their device.
+
+    ``starts`` marks a session's first packet; ``step_ah`` is the charge moved
+    since the packet before (the mean of both currents over the time between), null there.
+    """
+    base = kept.withColumn("sign", F.signum(F.col("current")).cast("int"))
     prev = with_earlier(
-        base, keys=["imei"], order=DEVICE_ORDER, offset=1, carry=["timeIn", "sign"],
+        base, keys=["imei"], order=DEVICE_ORDER, offset=1, carry=["timeIn", "sign", "current"],
         time_col="timeIn", rows_per_bucket=rows_per_bucket, name="prev",
     )
     charging = F.coalesce(F.col("sign") != 0, F.lit(False))
-    continues = (
-        F.col("prev").isNotNull()
-        & F.coalesce(F.col("prev.sign") == F.col("sign"), F.lit(False))
-        & F.coalesce(F.col("timeIn") - F.col("prev.timeIn") <= max_gap_s, F.lit(False))
-    )
-    flagged = stage(prev.withColumn("in_session", charging).withColumn("starts", charging & ~continues).drop("prev"), "session-starts")
-    numbered = with_running_count(
-        flagged, keys=["imei"], order=DEVICE_ORDER, flag="starts", time_col="timeIn",
+    seconds = F.col("timeIn") - F.col("prev.timeIn")
+    continues = F.coalesce((F.col("prev.sign") == F.col("sign")) & (seconds <= max_gap_s), F.lit(False))
+    moved = F.when(charging & continues, (F.col("prev.current") + F.col("current")) / 20 * seconds / 3600)
+    flagged = prev.withColumns({"in_session": charging, "starts": charging & ~continues, "step_ah": moved}).drop("prev")
+    return with_running_count(
+        stage(flagged, "session-starts"), keys=["imei"], order=DEVICE_ORDER, flag="starts", time_col="timeIn",
         rows_per_bucket=rows_per_bucket, name="session",
-    )
+    ).where("in_session")
+
+
+def charge_sessions(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800) -> DataFrame:
+    """One row per session: imei, start_time_in, start_seq, end_time_in, sign, packets, avg_current."""
     return (
-        numbered.where(F.col("in_session"))
+        _session_packets(kept, rows_per_bucket, max_gap_s)
         .groupBy("imei", "session")
         .agg(
             F.max(F.when(F.col("starts"), F.col("timeIn"))).alias("start_time_in"),
@@ -53,6 +57,26 @@ def charge_sessions(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800
     )
 
 
+def capacity_estimates(kept: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800) -> DataFrame:
+    """Usable capacity of each pack: charge moved in its sessions per change of its state of charge.
+
+    ``kept`` also needs ``soc``.  Sessions of one packet move nothing and are
+    left out, as are devices whose state of charge never changed.  Charging
+    and discharging count alike.
+    """
+    order = F.struct(*DEVICE_ORDER)
+    sessions = (
+        _session_packets(kept, rows_per_bucket, max_gap_s)
+        .groupBy("imei", "session")
+        .agg(F.count(F.lit(1)).alias("packets"), F.abs(F.sum("step_ah")).alias("ah"),
+             F.abs(F.max_by("soc", order) - F.min_by("soc", order)).alias("change"))
+        .where("packets > 1")
+    )
+    totals = sessions.groupBy("imei").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("ah").alias("charge_ah"), F.sum("change").alias("soc_change"))
+    return totals.where("soc_change > 0").withColumn("capacity_ah", 100 * F.col("charge_ah") / F.col("soc_change"))
+
+
 def overcurrent_episodes(limited: DataFrame, rows_per_bucket: int, max_gap_s: int = 1800) -> DataFrame:
     """Runs of a device's consecutive packets that all carry more than ``maxCurrent``, each soon after the one before.
 

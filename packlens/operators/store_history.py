@@ -27,9 +27,10 @@ def version_history(store: DataFrame, family: str = "c", qualifier: str = "value
     """Per row key of the packet column: versions, first and last version, distinct values, last_is_repeat.
 
     Two aggregations keyed by row_key (one for the counts, one over the two
-    newest versions, limited before the shuffle) joined on that key.
+    newest versions, limited before the shuffle) joined on that key.  Digests
+    stand for the values, so payloads are not shuffled.
     """
-    entries = store.where(is_entry(family, qualifier)).select("row_key", "version_ts", "value").distinct()
+    entries = store.where(is_entry(family, qualifier)).select("row_key", "version_ts", F.sha2("value", 256).alias("value")).distinct()
     counts = entries.groupBy("row_key").agg(
         F.countDistinct("version_ts").cast("int").alias("versions"),
         F.min("version_ts").alias("first_version_ts"),

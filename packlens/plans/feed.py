@@ -51,6 +51,15 @@ def first_copies(decoded: DataFrame, with_payload: bool = False) -> DataFrame:
     return grouped.select(*cols, "copies").select(*INGEST_COLUMNS, *(["payload"] if with_payload else []))
 
 
+def merge_copies(parts: DataFrame) -> DataFrame:
+    """Merges results of ``first_copies`` over separate messages into the one over all of them."""
+    incomplete = F.when(F.greatest(*[F.col(c).isNull() for c in IDENTITY]), F.col("feed_id"))
+    carried = ["received_at", "feed_id", *PACKET_COLUMNS, "gateway"]
+    merged = parts.groupBy(*IDENTITY, incomplete.alias("_single")).agg(
+        F.min(F.struct(*carried)).alias("_m"), F.sum("copies").cast("int").alias("copies"))
+    return merged.select("_m.*", "copies").select(*INGEST_COLUMNS)
+
+
 def write_ingested(packets: DataFrame, path: str) -> None:
     """Writes packets partitioned by UTC day of timeIn; partitions written again are replaced."""
     (
@@ -129,8 +138,10 @@ def merge_into_store(store: DataFrame, feed: DataFrame, params: ReportParams = R
         .agg(F.min(F.struct("received_at", "feed_id", "version_ts")).alias("_m"))
         .select("row_key", "value", F.col("_m.version_ts").alias("version_ts"))
     )
-    existing = store.where((F.col("family") == params.family) & (F.col("qualifier") == params.qualifier)).select("row_key", "value")
-    new = firsts.join(existing, on=["row_key", "value"], how="left_anti").select(
+    # Digests stand for the bytes, so that the stored packets themselves are not shuffled.
+    digest = F.sha2("value", 256).alias("_digest")
+    existing = store.where((F.col("family") == params.family) & (F.col("qualifier") == params.qualifier)).select("row_key", digest)
+    new = firsts.select("*", digest).join(existing, on=["row_key", "_digest"], how="left_anti").select(
         "row_key", F.lit(params.family).alias("family"), F.lit(params.qualifier).alias("qualifier"), "version_ts", "value"
     )
     return store.distinct().unionByName(new), no_key

@@ -1,21 +1,20 @@
 """Streaming jobs over the gateway feed.
 
 Each job reads the feed as a stream of files with a declared schema and
-processes every micro-batch with ``foreachBatch``:
-
-1. the batch's decoded messages are appended to a message log (and rejects
-   to a quarantine log);
-2. the keys the batch touches (packet identities, devices, windows, reasons)
-   are recomputed from the log with the same batch operators as the batch
-   jobs;
-3. the recomputed rows are appended as a new version of those keys.
-
-The result table is the newest version of every key.  Appends are
-written once per attempt into their own folder, and readers keep one
-attempt per batch, so a batch replayed after a failure adds nothing.  The
+processes every micro-batch with ``foreachBatch``.  There are two kinds:
+
+* Counters and first or last packets merge from parts: a batch appends what
+  its own messages add up to, and the result merges all batches' parts.
+  A batch reads nothing but itself.
+* Windows, gaps and reports depend on other packets.  A batch appends its
+  packets to a log, partitioned so that it reads back only the days or device
+  groups it touches, recomputes what its packets can change, and appends that
+  as a new version of those keys.  The result is the newest version of each.
+
+Appends are written once per attempt into their own folder, and readers keep
+one attempt per batch, so a batch replayed after a failure adds nothing.  The
 stream's checkpoint records finished batches, so a restart neither loses
-nor repeats input.  Late and redelivered messages only change the versions
-of the keys they touch.
+nor repeats input.
 """
 
 from __future__ import annotations
@@ -24,17 +23,22 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
-from packlens.functions import cells as C
+from packlens.functions.payload import PACKET_COLUMNS
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.operators.ordered import with_earlier
 from packlens.plans import feed as FP
+from packlens.session import stage
 from packlens.sources.feed import read_feed_stream
 
 IDENTITY = ["imei", "timeIn", "seq"]
+# Devices are logged in this many groups, so that a batch reads back only the groups it touches.
+DEVICE_GROUPS = 32
+# Stands for a missing time, which sorts before all others.
+_NO_TIME = -(2**62)
 
 
 class BatchLog:
@@ -43,16 +47,16 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.path = spark, f"{root.rstrip('/')}/{name}"
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
+    def append(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
-
-    def read(self) -> DataFrame | None:
-        """All rows of committed batches, one attempt per batch."""
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """All rows of committed batches, one attempt per batch; ``where`` selects partitions to read."""
+        rows = self.spark.read.parquet(self.path)
+        if where is not None:
+            rows = rows.where(where)
         newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
         return rows.join(newest, on=["batch", "attempt"], how="left_semi").drop("attempt")
 
@@ -101,182 +105,169 @@ class FeedStreams:
     def _run(self, name: str, handler) -> None:
         run_stream(self.spark, self.feed_path, f"{self.root}/_checkpoints/{name}", handler, self.params, self.files_per_batch)
 
-    def _record_messages(self, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Appends the batch's accepted messages to the job's message log; returns the whole log."""
-        log = self._log(f"{name}_messages")
-        log.append(batch.where(F.col("reason").isNull()), batch_id)
-        self._log(f"{name}_quarantine").append(
-            batch.where(F.col("reason").isNotNull()).select("feed_id", "reason", "received_at", "gateway"), batch_id
-        )
-        return log.read().drop("batch")
+    def _quarantine(self, name: str, batch: DataFrame, batch_id: int) -> None:
+        self._log(f"{name}_quarantine").append(FP.quarantine(batch), batch_id)
 
-    # -- packets, written once each ------------------------------------------------
+    def _read_back(self, log: BatchLog, batch: DataFrame, partition: str) -> DataFrame:
+        """The log's rows in the partitions that ``batch`` touches: a few days, or groups of a fixed number."""
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        return log.read(F.col(partition).isin([t for t in touched if t is not None])).drop("batch")
+
+    # -- merged from parts ---------------------------------------------------------------
 
     def packet_ingest(self) -> DataFrame:
+        """Each packet's earliest message and its number of copies."""
         name = "packet_ingest"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            messages = self._record_messages(name, batch, batch_id)
-            complete = F.col("imei").isNotNull() & F.col("type").isNotNull() & F.col("timeIn").isNotNull() & F.col("seq").isNotNull()
-            touched = batch.where(F.col("reason").isNull()).select(
-                _key("imei", "type", "timeIn", "seq").alias("_k"), complete.alias("_c")
-            ).where("_c").select("_k").distinct()
-            group = F.when(complete, _key("imei", "type", "timeIn", "seq")).otherwise(_key("feed_id"))
-            keyed = messages.withColumn("_k", group)
-            # Identities this batch touched, and this batch's messages that have no identity.
-            affected = keyed.where(complete).join(touched, on="_k", how="left_semi").unionByName(
-                keyed.where(~complete).join(batch.select("feed_id"), on="feed_id", how="left_semi")
-            )
-            packets = FP.first_copies(affected.drop("_k").withColumn("reason", F.lit(None).cast("string")))
-            out = packets.withColumn(
-                "_key", F.when(complete, _key("imei", "type", "timeIn", "seq")).otherwise(_key("feed_id"))
-            )
-            self._log(name).append(out, batch_id)
+            self._quarantine(name, batch, batch_id)
+            self._log(name).append(FP.first_copies(batch), batch_id)
             batch.unpersist()
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).select(*FP.INGEST_COLUMNS)
-
-    # -- counters -------------------------------------------------------------------------
+        return FP.merge_copies(self._log(name).read())
 
     def rejects_by_reason(self) -> DataFrame:
         name = "rejects_by_reason"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            messages = self._record_messages(name, batch, batch_id)
-            rejects = self._log(f"{name}_quarantine").read()
-            touched = batch.where(F.col("reason").isNotNull()).select("reason").distinct()
-            counts = (
-                rejects.join(touched, "reason", "left_semi")
-                .groupBy("reason")
-                .agg(F.count(F.lit(1)).alias("rejects"), F.min("received_at").alias("first_received_at"),
-                     F.max("received_at").alias("last_received_at"))
-                .withColumn("_key", F.col("reason"))
-            )
-            del messages
-            self._log(name).append(counts, batch_id)
+            batch = batch.where(F.col("reason").isNotNull()).persist()
+            self._quarantine(name, batch, batch_id)
+            self._log(name).append(
+                batch.groupBy("reason").agg(
+                    F.count(F.lit(1)).alias("rejects"), F.min("received_at").alias("first"), F.max("received_at").alias("last")),
+                batch_id)
+            batch.unpersist()
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).select("reason", "rejects", "first_received_at", "last_received_at")
+        return self._log(name).read().groupBy("reason").agg(
+            F.sum("rejects").alias("rejects"), F.min("first").alias("first_received_at"), F.max("last").alias("last_received_at"))
 
     def late_packet_counts(self, late_after_s: int = 1800) -> DataFrame:
         name = "late_packet_counts"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            late = F.col("reason").isNull() & F.col("timeIn").isNotNull() & (
-                F.unix_micros("received_at") / 1_000_000 - F.col("timeIn") > late_after_s
-            )
-            rows = batch.select("gateway", F.date_trunc("hour", "received_at").alias("hour"), late.alias("late"))
-            log = self._log(f"{name}_messages")
-            log.append(rows, batch_id)
-            touched = rows.select(_key("gateway", "hour").alias("_key")).distinct()
-            counts = (
-                log.read().withColumn("_key", _key("gateway", "hour"))
-                .join(touched, "_key", "left_semi")
-                .groupBy("_key", "gateway", "hour")
-                .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("late"), True)).alias("late"))
-            )
-            self._log(name).append(counts, batch_id)
+            late = F.col("reason").isNull() & (F.unix_micros("received_at") / 1_000_000 - F.col("timeIn") > late_after_s)
+            self._log(name).append(
+                batch.groupBy("gateway", F.date_trunc("hour", "received_at").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late")),
+                batch_id)
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).select("gateway", "hour", "messages", "late")
-
-    # -- per device ------------------------------------------------------------------------
-
-    def _cell_packets(self, messages: DataFrame) -> DataFrame:
-        kept = messages.where(F.col("type") == F.lit(self.params.packet_type))
-        return _dedup_first(kept, IDENTITY)
+        return self._log(name).read().groupBy("gateway", "hour").agg(F.sum("messages").alias("messages"), F.sum("late").alias("late"))
 
     def latest_packet_per_device(self) -> DataFrame:
         name = "latest_packet_per_device"
         cols = ["imei", "timeIn", "seq", "current", "soc", "sumVolt", "feed_id", "received_at"]
+        # The greatest time and sequence number; of copies the one received first.
+        order = F.struct("timeIn", "seq", -F.unix_micros("received_at"), -F.col("feed_id"))
+        latest = lambda rows: rows.groupBy("imei").agg(F.max_by(F.struct(*cols), order).alias("m")).select("m.*")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            messages = self._record_messages(name, batch, batch_id)
-            touched = batch.where(F.col("reason").isNull()).select("imei").distinct()
-            order = F.struct(
-                F.col("timeIn").alias("_t"), F.col("seq").alias("_s"), (-F.unix_micros("received_at")).alias("_r"),
-                (-F.col("feed_id")).alias("_f"),
-                *[F.col(c) for c in cols],
-            )
-            latest = (
-                messages.where(F.col("type") == F.lit(self.params.packet_type))
-                .join(touched, "imei", "left_semi")
-                .groupBy("imei")
-                .agg(F.max(order).alias("_m"))
-                .select(*[F.col(f"_m.{c}").alias(c) for c in cols])
-                .withColumn("_key", F.col("imei"))
-            )
-            self._log(name).append(latest, batch_id)
+            self._log(name).append(latest(self._cell_messages(batch)), batch_id)
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).select(*cols)
+        return latest(self._log(name).read())
+
+    # -- recomputed from the log -----------------------------------------------------------
+
+    def _cell_messages(self, messages: DataFrame) -> DataFrame:
+        return messages.where(F.col("reason").isNull() & (F.col("type") == F.lit(self.params.packet_type)))
 
     def device_power_windows(self, window_s: int = 600) -> DataFrame:
+        """Windows must divide a day, the unit in which packets are logged."""
         name = "device_power_windows"
+        start = (F.floor(F.col("timeIn") / window_s) * window_s).cast("bigint")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            messages = self._record_messages(name, batch, batch_id)
-            start = (F.floor(F.col("timeIn") / window_s) * window_s).cast("bigint")
-            touched = (
-                batch.where(F.col("reason").isNull() & (F.col("type") == F.lit(self.params.packet_type)))
-                .select("imei", start.alias("_w")).distinct()
-            )
-            packets = self._cell_packets(messages).withColumn("_w", start).join(touched, ["imei", "_w"], "left_semi")
             valid = F.filter(F.col("volt"), lambda v: v > F.lit(self.params.valid_above_mv))
             power = F.aggregate(valid, F.lit(0.0), lambda acc, v: acc + v.cast("double") * F.col("current") / 10000) / 1000
-            windows = (
-                packets.withColumn("_p", power)
-                .groupBy("imei", "_w")
-                .agg(F.count(F.lit(1)).alias("packets"), F.avg("_p").alias("avg_power_kw"), F.max("_p").alias("max_power_kw"))
-                .select("imei", F.timestamp_seconds("_w").alias("window_start"), "packets", "avg_power_kw", "max_power_kw",
-                        _key("imei", "_w").alias("_key"))
-            )
-            self._log(name).append(windows, batch_id)
+            rows = self._cell_messages(batch).where("timeIn is not null").select(
+                *IDENTITY, "received_at", "feed_id", start.alias("w"), power.alias("p"), F.floor(F.col("timeIn") / 86400).alias("day")).persist()
+            log = self._log(f"{name}_packets")
+            log.append(rows, batch_id, partition_by="day")
+            touched = rows.select("imei", "w").distinct()
+            packets = _dedup_first(self._read_back(log, rows, "day").join(touched, ["imei", "w"], "left_semi"), IDENTITY)
+            self._log(name).append(
+                packets.groupBy("imei", "w")
+                .agg(F.count(F.lit(1)).alias("packets"), F.avg("p").alias("avg_power_kw"), F.max("p").alias("max_power_kw"))
+                .select("imei", F.timestamp_seconds("w").alias("window_start"), "packets", "avg_power_kw", "max_power_kw",
+                        _key("imei", "w").alias("_key")),
+                batch_id)
+            rows.unpersist()
 
         self._run(name, handle)
         return newest_per_key(self._log(name).read()).select("imei", "window_start", "packets", "avg_power_kw", "max_power_kw")
 
+    def _changed_history(self, name: str, packets: DataFrame, batch_id: int, before: int) -> DataFrame:
+        """Logs a batch's packets; returns each touched device's history from its earliest new packet on.
+
+        The ``before`` packets ahead of that one come along with ``is_context``
+        true.  Copies are dropped.  The result is a staged table.
+        """
+        # Packets without an imei count as one device.
+        packets = packets.withColumn("_device", F.coalesce("imei", F.lit("")))
+        packets = packets.withColumn("device_group", F.pmod(F.xxhash64("_device"), F.lit(DEVICE_GROUPS))).persist()
+        log = self._log(f"{name}_packets")
+        log.append(packets, batch_id, partition_by="device_group")
+        time_in = F.coalesce("timeIn", F.lit(_NO_TIME))
+        first = packets.groupBy("_device").agg(F.min(time_in).alias("_first"))
+        history = self._read_back(log, packets, "device_group").join(first, "_device").withColumn("is_context", time_in < F.col("_first"))
+        last_first = Window.partitionBy("_device").orderBy(F.col("timeIn").desc(), F.col("seq").desc())
+        context = history.where("is_context").withColumn("_r", F.dense_rank().over(last_first)).where(F.col("_r") <= before).drop("_r")
+        changed = stage(_dedup_first(history.where("not is_context").unionByName(context), IDENTITY).drop("_first", "_device", "device_group"), name)
+        packets.unpersist()
+        return changed
+
     def device_silence_alerts(self, silent_after_s: int = 7200) -> DataFrame:
         name = "device_silence_alerts"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            messages = self._record_messages(name, batch, batch_id)
-            touched = batch.where(F.col("reason").isNull() & F.col("imei").isNotNull() & F.col("timeIn").isNotNull()).select("imei").distinct()
-            times = (
-                messages.where(F.col("imei").isNotNull() & F.col("timeIn").isNotNull())
-                .join(touched, "imei", "left_semi")
-                .select("imei", "timeIn", "seq").distinct()
-            )
-            prev = with_earlier(times, keys=["imei"], order=["timeIn", "seq"], offset=1, carry=["timeIn"],
+            times = batch.where("reason is null and imei is not null and timeIn is not null").select(*IDENTITY, "received_at", "feed_id")
+            changed = self._changed_history(name, times, batch_id, before=1)
+            prev = with_earlier(changed, keys=["imei"], order=["timeIn", "seq"], offset=1, carry=["timeIn"],
                                 time_col="timeIn", rows_per_bucket=self.params.rows_per_bucket, name="prev")
-            gaps = prev.where(F.col("timeIn") - F.col("prev.timeIn") > silent_after_s).select(
-                "imei", F.col("prev.timeIn").alias("silent_from"), F.col("timeIn").alias("silent_to"),
-                (F.col("timeIn") - F.col("prev.timeIn")).alias("gap_s"),
-            )
-            # A device's alerts are replaced as a whole; a device without gaps keeps a marker row.
-            marker = touched.select("imei", F.lit(None).cast("bigint").alias("silent_from"),
-                                    F.lit(None).cast("bigint").alias("silent_to"), F.lit(None).cast("bigint").alias("gap_s"))
-            self._log(name).append(gaps.unionByName(marker).withColumn("_key", F.col("imei")), batch_id)
+            # One version per packet, so that a late packet withdraws the gap that it fills.
+            self._log(name).append(
+                prev.where("not is_context").select("imei", F.col("prev.timeIn").alias("silent_from"), F.col("timeIn").alias("silent_to"),
+                                                    _key(*IDENTITY).alias("_key")),
+                batch_id)
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).where(F.col("silent_from").isNotNull()).select(
-            "imei", "silent_from", "silent_to", "gap_s")
+        gap = F.col("silent_to") - F.col("silent_from")
+        return newest_per_key(self._log(name).read()).select("imei", "silent_from", "silent_to", gap.alias("gap_s")).where(
+            F.col("gap_s") > silent_after_s)
 
-    def pack_report(self) -> DataFrame:
-        name = "pack_report"
-        cols = [c for c in REPORT_COLUMNS if c != "row_key"] + ["feed_id"]
+    def _follow_report(self, name: str, columns: list[Column | str]) -> DataFrame:
+        """Keeps ``columns`` of every packet's report row current, ``volt`` included in what they may use."""
+        logged = [c for c in REPORT_COLUMNS if c in PACKET_COLUMNS] + ["volt", "feed_id", "received_at"]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            messages = self._record_messages(name, batch, batch_id)
-            touched = batch.where(F.col("reason").isNull() & (F.col("type") == F.lit(self.params.packet_type))).select("imei").distinct()
-            kept = self._cell_packets(messages.join(touched, "imei", "left_semi"))
-            ordered = with_earlier(kept, keys=["imei"], order=["timeIn", "seq", "feed_id"], offset=self.params.step,
+            batch = batch.persist()
+            self._quarantine(name, batch, batch_id)
+            changed = self._changed_history(name, self._cell_messages(batch).select(*logged), batch_id, before=self.params.step)
+            ordered = with_earlier(changed, keys=["imei"], order=["timeIn", "seq", "feed_id"], offset=self.params.step,
                                    carry=["current", "volt"], time_col="timeIn", rows_per_bucket=self.params.rows_per_bucket)
-            report = with_statistics(with_cell_arrays(ordered, self.params), self.params)
-            # Devices are replaced as a whole: a late packet shifts the earlier packet of those after it.
-            self._log(name).append(report.select(*cols).withColumn("_key", F.col("imei")), batch_id)
+            report = with_statistics(with_cell_arrays(ordered.where("not is_context"), self.params), self.params)
+            self._log(name).append(report.select(*columns, _key(*IDENTITY).alias("_key")), batch_id)
+            batch.unpersist()
 
         self._run(name, handle)
-        return newest_per_key(self._log(name).read()).select(*cols)
+        return newest_per_key(self._log(name).read()).drop("_key", "batch")
+
+    def pack_report(self) -> DataFrame:
+        return self._follow_report("pack_report", [c for c in REPORT_COLUMNS if c != "row_key"] + ["feed_id"])
+
+    def report_alerts(self, spread_mv: int = 100, resistance_mohm: float = 50.0) -> DataFrame:
+        """Packets whose valid cells spread, or whose mean resistance rises, to a threshold or beyond.
+
+        Resistance means nothing, and raises no alert, in a device's first packets and without current.
+        """
+        valid = F.filter("volt", lambda v: v > self.params.valid_above_mv)
+        spread = F.when(F.size(valid) > 1, F.array_max(valid) - F.array_min(valid))
+        resistance = F.when(~F.col("isWarmup") & (F.col("current") != 0), F.col("IRAvg"))
+        rows = self._follow_report("report_alerts", [*IDENTITY, "feed_id", spread.alias("spread_mv"), resistance.alias("ir_avg")])
+        wide = F.coalesce(F.col("spread_mv") >= spread_mv, F.lit(False))
+        high = F.coalesce(F.col("ir_avg") >= resistance_mohm, F.lit(False))
+        return rows.where(wide | high).withColumn("reason", F.when(wide & high, "both").when(wide, "spread").otherwise("resistance"))

@@ -51,6 +51,17 @@ def test_overcurrent_runs(spark, rows_per_bucket):
     assert got == {0: (2, 20.0), 3: (1, 0.1), 4: (1, 1.0), 6: (1, 50.0)}
 
 
+@pytest.mark.parametrize("rows_per_bucket", BUCKETS)
+def test_capacity_from_sessions(spark, rows_per_bucket):
+    # Made-up packets: 10 A for 30 minutes, a pause, then -20 A for 15 minutes, then one packet alone.
+    steps = [(0, 100, 50.0), (900, 100, 52.0), (1800, 100, 55.0), (2000, 0, 55.0), (2100, -200, 55.0), (3000, -200, 50.0), (9000, 50, 80.0)]
+    rows = [("a", T0 + t, i, bytes([i]), c, soc) for i, (t, c, soc) in enumerate(steps)]
+    rows += [("b", T0, 0, b"x", 10, 5.0), ("b", T0 + 60, 1, b"y", 10, 5.0), ("c", None, 0, b"z", 10, None)]
+    kept = spark.createDataFrame(rows, "imei string, timeIn bigint, seq int, row_key binary, current int, soc double")
+    (got,) = sessions.capacity_estimates(kept, rows_per_bucket).collect()
+    assert tuple(got) == ("a", 2, pytest.approx(10.0), pytest.approx(10.0), pytest.approx(100.0))
+
+
 def test_wide_tables_and_text_records_agree(spark):
     packs = [[3300], [3300, 3310, 3320], [3300], [3300], [3300], [3290, 3300], [3280], [3000 + i for i in range(500)]]
     imei = 860000000000001

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from packlens.plans import feed as FP
+from packlens.session import stage
 from packlens.sources.feed import read_feed
 from packlens.streaming.feed_streams import FeedStreams
 
@@ -89,3 +90,29 @@ def test_late_counts_power_windows_and_silences_match_plain_python(spark, data_d
         assert (r["max_power_kw"] is None) == (not known)
         if known:
             assert abs(r["avg_power_kw"] - sum(known) / len(known)) < 1e-9 and abs(r["max_power_kw"] - max(known)) < 1e-9
+
+
+def test_report_and_alerts_match_batch_after_a_restart(spark, data_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    # The middle part lands last, so its packets are late for most devices.
+    feed = _land(spark, data_dir, landing, [1, 3])
+    decoded = FP.decode_feed(feed).where("reason is null and type = '225'")
+    first = decoded.groupBy("imei", "timeIn", "seq").agg(F.min(F.struct("received_at", "feed_id")).alias("m"))
+    packets = stage(decoded.join(first.select("m.feed_id"), "feed_id").withColumn("_src", F.col("feed_id")), "test")
+    want = FP.report_over(packets).toPandas()
+    run = lambda: FeedStreams(spark, f"{landing}/*", str(tmp_path / "out"), files_per_batch=1)
+    run().pack_report()
+    run().report_alerts()
+    _land(spark, data_dir, landing, [2])
+    assert differences(run().pack_report().drop("feed_id").toPandas(), want) == []
+
+    volts = {(r["imei"], r["timeIn"], r["seq"]): [v for v in r["volt"] if v > 200] for r in packets.collect()}
+    expected = {}
+    for r in want.itertuples():
+        valid = volts[r.imei, r.timeIn, r.seq]
+        wide = len(valid) > 1 and max(valid) - min(valid) >= 100
+        high = not r.isWarmup and bool(r.current) and r.IRAvg >= 50
+        if wide or high:
+            expected[r.imei, r.timeIn, r.seq] = "both" if wide and high else "spread" if wide else "resistance"
+    got = run().report_alerts().collect()
+    assert {(r["imei"], r["timeIn"], r["seq"]): r["reason"] for r in got} == expected and len(got) == len(expected) > 0
