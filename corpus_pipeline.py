@@ -45,9 +45,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     a row without an id gives way to its near copies with one.
     """
     named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_documents(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = similar_documents(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(named.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    ids = named.select("_row", "doc_id").distinct()
+    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
     return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
