@@ -49,7 +49,8 @@ class BatchLog:
 
     def append(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        # Rebalancing gives each partition few files, and splits large ones over several tasks.
+        writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
         writer.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
 
     def read(self, where: Column | None = None) -> DataFrame:
