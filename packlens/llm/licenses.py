@@ -16,14 +16,31 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Opening sentences of common notices, by the label that they carry.
+
+def _short(name: str) -> tuple[str, ...]:
+    return tuple(f"{verb} under the {name}" for verb in ("Licensed", "Released", "Distributed"))
+
+
+# Common notices by the label that they carry: opening sentences of license texts, and short notices.
 TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution ShareAlike License",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "apache": _short("Apache License"),
+    "apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", *_short("Apache License 2.0"), "SPDX-License-Identifier: Apache-2.0"),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+        *_short("BSD License"), "SPDX-License-Identifier: BSD-3-Clause"),
+    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution ShareAlike License",),
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        *_short("MIT License"), "SPDX-License-Identifier: MIT"),
+    "mpl": (*_short("Mozilla Public License"), *_short("MPL")),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        *_short("Mozilla Public License 2.0"), *_short("MPL 2.0"), "SPDX-License-Identifier: MPL-2.0"),
 }
+# Words that tell one license from another: a block must hold all of these that its template has.
+TELLING = ("2", "apache", "bsd", "mit", "mozilla", "mpl")
 
 # Everything below 128 but digits and letters separates words; A-Z are lower-cased first.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,7 +70,7 @@ def _phrase_starts(phrase: str):
     return F.when(rare & (F.size("words") >= len(words)), found).otherwise(F.array().cast("array<int>"))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES,
                   containment: float = 0.8) -> DataFrame:
     """Finds license phrases and notices in whole texts.
 
@@ -65,7 +82,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     found template's words within one block, else 0.  A null text is empty.
 
     A template is found in a block that holds at least ``containment`` of its
-    distinct words.  Words outside all templates cannot count, so one pass over
+    distinct words, and all of them that tell licenses apart (``TELLING``).  A
+    label gives way to one of its versions: ``apache`` to ``apache-2.0``.  Words outside all templates cannot count, so one pass over
     the texts keeps only each block's template words.  These are then joined:
     template words are ordered by how many documents hold them, rarest first; a
     match must hold one of the first ``n - ceil(containment * n) + 1`` (prefix), be
@@ -73,9 +91,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     one (position).  The words of all templates are bounded by their texts.
     """
     spark = docs.sparkSession
-    sets = {k: sorted(set(spark.range(1).select(_words(F.lit(t))).first()[0])) for k, t in templates.items()}
-    vocabulary = sorted({w for words in sets.values() for w in words})
-    least = min(math.ceil(containment * len(words)) for words in sets.values())
+    notices = [(label, t) for label, several in templates.items() for t in several]
+    split = spark.range(1).select(F.array(*[_words(F.lit(t)) for _, t in notices])).first()[0]
+    sets = [(label, sorted(set(words))) for (label, _), words in zip(notices, split)]
+    vocabulary = sorted({w for _, words in sets for w in words})
+    # The fewest words of a found template that has telling words, and of one that has none.
+    needs = [(bool(set(words) & set(TELLING)), math.ceil(containment * len(words))) for _, words in sets]
+    least_told, least = (min((n for told, n in needs if told is kind), default=len(vocabulary) + 1) for kind in (True, False))
+    worth = lambda b: (F.size(b) >= least) | ((F.size(b) >= least_told) & F.arrays_overlap(b, _strings(list(TELLING))))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
@@ -91,16 +114,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             starts.alias("starts"),
             F.array_compact(F.array(*[F.when(F.size(f"at_{i}") > 0, F.lit(v)) for i, v in enumerate(phrases.values())])).alias("base"),
             F.array_distinct(F.flatten("known")).alias("present"),
-            F.filter("known", lambda b: F.size(b) >= least).alias("blocks")),
+            F.filter("known", worth).alias("blocks")),
         "licenses")
 
     frequency = {r["word"]: r["count"] for r in scanned.select(F.explode("present").alias("word")).groupBy("word").count().collect()}
-    ordered = {k: sorted(words, key=lambda w: (frequency.get(w, 0), w)) for k, words in sets.items()}
     prefixes = []
-    for label, words in ordered.items():
-        need = math.ceil(containment * len(words))
-        prefixes += [(w, label, place, need, words) for place, w in enumerate(words[: len(words) - need + 1])]
-    index = spark.createDataFrame(prefixes, "word string, label string, place int, need int, template array<string>")
+    for label, words in sets:
+        words = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+        need, telling = math.ceil(containment * len(words)), [w for w in words if w in TELLING]
+        prefixes += [(w, label, place, need, words, telling) for place, w in enumerate(words[: len(words) - need + 1])]
+    index = spark.createDataFrame(
+        prefixes, "word string, label string, place int, need int, template array<string>, telling array<string>")
 
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "held"))
     shared = F.size(F.array_intersect("held", "template"))
@@ -108,15 +132,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         blocks.select("*", F.explode("held").alias("word"))
         .join(F.broadcast(index), "word")
         .where("size(held) >= need and size(template) - place >= need")
-        .where(shared >= F.col("need"))
+        .where((shared >= F.col("need")) & (F.size(F.array_except("telling", "held")) == 0))
         .groupBy("row").agg(F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("share"))
     )
     none = F.array().cast("array<string>")
+    latest = F.filter("found", lambda a: ~F.exists("found", lambda b: F.startswith(b, F.concat(a, F.lit("-")))))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return scanned.join(matches, "row", "left").select(
         "doc_id", "n_words", F.size("starts").cast("bigint").alias("n_base"),
         F.array_min("starts").cast("bigint").alias("first_word"), F.array_max("starts").cast("bigint").alias("last_word"),
         joined(F.col("base")).alias("base_labels"),
-        joined(F.concat("base", F.coalesce("found", none))).alias("labels"),
+        joined(F.concat("base", F.coalesce(latest, none))).alias("labels"),
         F.when(F.size("starts") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
     )

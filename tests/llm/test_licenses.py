@@ -2,7 +2,9 @@
 
 import re
 
-from packlens.llm.licenses import PHRASES, TEMPLATES, scan_licenses
+import pytest
+
+from packlens.llm.licenses import PHRASES, TELLING, TEMPLATES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -19,11 +21,12 @@ def expected(text):
     found, share = set(), 0.0
     for block in re.split(r"[\n\r]+|(?<=[.!?;])\s+", text or ""):
         held = set(WORD.findall(block.translate(lower)))
-        for label, template in TEMPLATES.items():
+        for label, template in [(label, t) for label, several in TEMPLATES.items() for t in several]:
             t = set(WORD.findall(template.translate(lower)))
-            if len(held & t) >= 0.8 * len(t):
+            if len(held & t) >= 0.8 * len(t) and t & set(TELLING) <= held:
                 found.add(label)
                 share = max(share, len(held & t) / len(t))
+    found = {a for a in found if not any(b.startswith(f"{a}-") for b in found)}
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | found)), 1.0 if starts else share)
 
@@ -45,3 +48,23 @@ def test_scan_matches_plain_loop(spark):
 
 def test_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_short_notices(spark):
+    # Made-up texts around usual notices.
+    notices = {
+        "Released under the MIT License.": "mit", "SPDX-License-Identifier: MIT": "mit", "It is available under the MIT license": "mit",
+        "Released under the 3-clause BSD License.": "bsd", "// SPDX-License-Identifier: BSD-2-Clause": "bsd",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
+        "Released under the Apache License 2.0": "apache-2.0", "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache", "Released under the Apache License.": "apache",
+        "Released under the Mozilla Public License, version 2.0": "mpl-2.0", "Distributed under the MPL 2.0.": "mpl-2.0",
+        "Released under the Mozilla Public License.": "mpl", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "Licensed under the Eclipse License, Version 2.0": "", "Released under the license of the town": "",
+    }
+    texts = [f"Some words before. {n}\nand after" for n in notices]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in scan_licenses(df).collect()}
+    assert {n: got[i].labels for i, n in enumerate(notices)} == notices
+    assert got[0].score == 1.0 and [got[i].score for i in (14, 15)] == [0, 0]
+    assert all(got[i].score == pytest.approx(expected(t)[-1]) for i, t in enumerate(texts))
