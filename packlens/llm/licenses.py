@@ -44,8 +44,9 @@ TELLING = ("2", "apache", "bsd", "mit", "mozilla", "mpl")
 
 # Everything below 128 but digits and letters separates words; A-Z are lower-cased first.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A block is a line or a sentence.
-BLOCK_ENDS = r"[\n\r]+|(?<=[.!?;])\s+"
+# A sentence runs across single line breaks; it ends at a blank line or a stop, but not in "v. 2.0".
+SENTENCE_ENDS = r"(?:\r\n|\n|\r(?!\n))[ \t]*[\n\r]\s*|(?<=[.!?;])(?<!\b[vV]\.)\s+"
+LINE_ENDS = r"[\n\r]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -81,6 +82,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     templates' too) and ``score``: 1 with a phrase, else the largest share of a
     found template's words within one block, else 0.  A null text is empty.
 
+    Blocks are sentences, which may be wrapped over lines, and each of their
+    lines, for notices without punctuation.
+
     A template is found in a block that holds at least ``containment`` of its
     distinct words, and all of them that tell licenses apart (``TELLING``).  A
     label gives way to one of its versions: ``apache`` to ``apache-2.0``.  Words outside all templates cannot count, so one pass over
@@ -102,10 +106,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    read = _once(read, F.transform(F.split("text", BLOCK_ENDS), _words).alias("blocks")).drop("text")
+    lines_of = lambda sentence: F.transform(F.split(sentence, LINE_ENDS), _words)
+    read = _once(read, F.transform(F.split("text", SENTENCE_ENDS), lines_of).alias("sentences")).drop("text")
+    known = lambda line: F.array_intersect(line, _strings(vocabulary))
     read = _once(
-        read, F.flatten("blocks").alias("words"),
-        F.transform("blocks", lambda b: F.array_intersect(b, _strings(vocabulary))).alias("known")).drop("blocks")
+        read, F.flatten(F.flatten("sentences")).alias("words"),
+        F.transform("sentences", lambda lines: F.transform(lines, known)).alias("lines")).drop("sentences")
+    wrapped = F.transform(F.filter("lines", lambda lines: F.size(lines) > 1), lambda lines: F.array_distinct(F.flatten(lines)))
+    read = _once(read, F.concat(F.flatten("lines"), wrapped).alias("known")).drop("lines")
     read = _once(read, *[_phrase_starts(p).alias(f"at_{i}") for i, p in enumerate(phrases)])
     starts = F.concat(*[F.col(f"at_{i}") for i in range(len(phrases))])
     scanned = stage(

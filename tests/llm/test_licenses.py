@@ -19,7 +19,8 @@ def expected(text):
         starts += at
         base |= {label} if at else set()
     found, share = set(), 0.0
-    for block in re.split(r"[\n\r]+|(?<=[.!?;])\s+", text or ""):
+    sentences = re.split(r"(?:\r\n|\n|\r(?!\n))[ \t]*[\n\r]\s*|(?<=[.!?;])(?<!\b[vV]\.)\s+", text or "")
+    for block in [*sentences, *(line for s in sentences for line in re.split(r"[\n\r]+", s))]:
         held = set(WORD.findall(block.translate(lower)))
         for label, template in [(label, t) for label, several in TEMPLATES.items() for t in several]:
             t = set(WORD.findall(template.translate(lower)))
@@ -68,3 +69,16 @@ def test_short_notices(spark):
     assert {n: got[i].labels for i, n in enumerate(notices)} == notices
     assert got[0].score == 1.0 and [got[i].score for i in (14, 15)] == [0, 0]
     assert all(got[i].score == pytest.approx(expected(t)[-1]) for i, t in enumerate(texts))
+
+
+def test_wrapped_notices(spark):
+    # Made-up texts around usual notices.
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that"]
+    texts = {
+        "\n".join(bsd): "bsd", "\r\n".join(bsd): "bsd", "\n".join(f" * {line}" for line in bsd): "bsd", "\n\n".join(bsd): "", "\r\n\r\n".join(bsd): "",
+        "Permission is hereby granted, free\nof charge, to any person obtaining\na copy of this software": "mit",
+        "Released under the Mozilla Public License, v. 2.0.": "mpl-2.0", "no stop\nReleased under the MIT License\nno stop": "mit",
+    }
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {t: got[i].labels for i, t in enumerate(texts)} == texts
+    assert all(got[i].n_words == expected(t)[0] and got[i].score == pytest.approx(expected(t)[-1]) for i, t in enumerate(texts))
