@@ -27,7 +27,9 @@ PATTERNS = {
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 # Every match holds one of these, so only their surroundings are searched.
-HINT = re.compile(r"[0-9@]+|[=:][ \"']|\b(?:M(?:rs?|s|iss|me|adame|onsieur)|Frau|Herr|Señora?|Do[nñ]a?|Госпо(?:жа|дин))\b")
+# The secrets' words start with a class of letters, long s included, which the search can skip by.
+HINT = re.compile(r"[0-9@]+|[tT](?i:oken)[\"']?\s*[:=]|[sSſ](?i:ecret)[\"']?\s*[:=]|[pP](?i:assw(?:or)?d)[\"']?\s*[:=]|"
+                  r"[aA](?i:pi[_-]?key)[\"']?\s*[:=]|A[KS]IA|gh[pousr]_|\b(?:M(?:rs?|s|iss|me|adame|onsieur)|Frau|Herr|Señora?|Do[nñ]a?|Госпо(?:жа|дин))\b")
 AROUND = 48
 
 # Surrogate names by gender and script.
