@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.session import stage
@@ -71,6 +71,11 @@ def _phrase_starts(phrase: str):
     return F.when(rare & (F.size("words") >= len(words)), found).otherwise(F.array().cast("array<int>"))
 
 
+def enough_left(held: str, at: str, need: str = "need") -> Column:
+    """Whether a block's words, rarest first, are enough for a match that starts with the one at ``at``."""
+    return F.size(held) - F.col(at) >= F.col(need)
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES,
                   containment: float = 0.8) -> DataFrame:
     """Finds license phrases and notices in whole texts.
@@ -89,10 +94,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     distinct words, and all of them that tell licenses apart (``TELLING``).  A
     label gives way to one of its versions: ``apache`` to ``apache-2.0``.  Words outside all templates cannot count, so one pass over
     the texts keeps only each block's template words.  These are then joined:
-    template words are ordered by how many documents hold them, rarest first; a
-    match must hold one of the first ``n - ceil(containment * n) + 1`` (prefix), be
-    long enough (length), and have enough words left after its first shared
-    one (position).  The words of all templates are bounded by their texts.
+    both sides' words are ordered by how many documents hold them, rarest first; a
+    match must hold one of the template's first ``n - ceil(containment * n) + 1``
+    (prefix), and the block must have enough words from its first shared one on
+    (length and position).  The words of all templates are bounded by their texts.
     """
     spark = docs.sparkSession
     notices = [(label, t) for label, several in templates.items() for t in several]
@@ -134,12 +139,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     index = spark.createDataFrame(
         prefixes, "word string, label string, place int, need int, template array<string>, telling array<string>")
 
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "held"))
+    rarest_first = _strings(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))
+    blocks = scanned.select("row", F.explode("blocks").alias("held")).withColumn("held", F.array_intersect(rarest_first, "held"))
     shared = F.size(F.array_intersect("held", "template"))
     matches = (
-        blocks.select("*", F.explode("held").alias("word"))
+        blocks.select("*", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(index), "word")
-        .where("size(held) >= need and size(template) - place >= need")
+        .where(enough_left("held", "at"))
         .where((shared >= F.col("need")) & (F.size(F.array_except("telling", "held")) == 0))
         .groupBy("row").agg(F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("share"))
     )

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from packlens.llm.licenses import PHRASES, TELLING, TEMPLATES, scan_licenses
+from packlens.llm.licenses import PHRASES, TELLING, TEMPLATES, enough_left, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -82,3 +82,8 @@ def test_wrapped_notices(spark):
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert {t: got[i].labels for i, t in enumerate(texts)} == texts
     assert all(got[i].n_words == expected(t)[0] and got[i].score == pytest.approx(expected(t)[-1]) for i, t in enumerate(texts))
+
+
+def test_blocks_need_enough_words_after_the_first_shared_one(spark):
+    df = spark.createDataFrame([(["a", "b", "c", "d"], at, 3) for at in range(4)], "held array<string>, at int, need int")
+    assert [r.at for r in df.where(enough_left("held", "at")).collect()] == [0, 1]
