@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,8 +88,8 @@ class Surrogates:
             out.append(a[at])
         return "".join(reversed(out))
 
-    def of(self, kind: str, text: str, taken: dict[str, str]) -> str:
-        """The surrogate of an entity; ``taken`` maps the text's names to their surrogates so far."""
+    def of(self, kind: str, text: str, taken: dict[tuple[str, str], str]) -> str:
+        """The surrogate of an entity; ``taken`` maps the text's names, by role, to their surrogates so far."""
         if kind == "ip":
             value = self.permute(int.from_bytes(bytes(map(int, text.split(".")))), 1 << 32, kind)
             return ".".join(map(str, value.to_bytes(4)))
@@ -107,38 +108,80 @@ class Surrogates:
             start = re.match(r"AKIA|ASIA|gh\w_|.*?[:=]\s*[\"']?", text, re.DOTALL).end()
             return text[:start] + self.recode(text[start:], kind)
         if kind in ("woman", "man"):
-            title, name = text.split(" ", 1)
-            if name not in taken:
-                taken[name] = self._name(kind, name, set(taken.values()))
-            return f"{title} {taken[name]}"
+            title, *names = text.split(" ")
+            return " ".join([title, *self._person(kind, names, taken)])
         return self.recode(text, kind)
 
-    def _name(self, gender: str, name: str, used: set[str]) -> str:
-        script = "cyrillic" if re.search(r"[а-яА-Я]", name) else "latin"
-        given, family = GIVEN[gender, script], FAMILY[script]
-        for attempt in range(64):
-            n = self._draw(gender, name.casefold(), attempt)
-            new = family[n // len(given) % len(family)]
-            if " " in name:
-                new = f"{given[n % len(given)]} {new}"
-            if new not in used and new != name:
-                return new
-        return self._name(gender, name + "'", {""}) + f"-{len(used)}"
+    def _name(self, role: str, name: str, taken: dict[tuple[str, str], str]) -> str:
+        """The surrogate of a family name (role ``family``) or of a woman's or man's given name, distinct within its text."""
+        if (role, name) not in taken:
+            script = "cyrillic" if re.search(r"[а-яА-Я]", name) else "latin"
+            names = FAMILY[script] if role == "family" else GIVEN[role, script]
+            used = {name, *(new for (r, _), new in taken.items() if r == role)}
+            for attempt in count():
+                n = self._draw(role, name.casefold(), attempt)
+                # When single names run out, double ones follow.
+                new = "-".join(names[n // len(names) ** i % len(names)] for i in range(1 + attempt // 64))
+                if new not in used:
+                    break
+            taken[role, name] = new
+        return taken[role, name]
+
+    def _person(self, gender: str, names: list[str], taken: dict[tuple[str, str], str]) -> list[str]:
+        """Surrogates of a given and a family name; one name alone is the family's, unless known as a given name only."""
+        if len(names) == 1:
+            alone = gender if ("family", names[0]) not in taken and (gender, names[0]) in taken else "family"
+            return [self._name(alone, names[0], taken)]
+        return [self._name(gender, names[0], taken), self._name("family", names[1], taken)]
 
     def replace(self, text: str | None) -> tuple[str | None, list[str]]:
-        """The text with surrogates, and the kinds of what was replaced, in order."""
-        kinds: list[str] = []
-        taken: dict[str, str] = {}
-
-        def new(m: re.Match) -> str:
-            kinds.append(m.lastgroup)
-            return self.of(m.lastgroup, m[0], taken)
-
-        out, done = [], 0
-        for start, end in _surroundings(text or ""):
-            out += text[done:start], FIND.sub(new, text[start:end])
-            done = end
-        return "".join([*out, text[done:]]) if kinds else text, kinds
+        """The text with surrogates, and the kinds of what was replaced, in order.
+
+        A name that stands after a title is replaced wherever the text has it,
+        in whole or in part, with or without the title.
+        """
+        found = [
+            (start + m.start(), start + m.end(), m.lastgroup)
+            for start, end in _surroundings(text or "") for m in FIND.finditer(text[start:end])]
+        if not found:
+            return text, []
+        taken: dict[tuple[str, str], str] = {}
+        people = [(kind, text[lo:hi].split(" ")[1:]) for lo, hi, kind in found if kind in ("woman", "man")]
+        # Full names first: they tell which names are given ones.
+        people.sort(key=lambda person: -len(person[1]))
+        known: dict[str, tuple[str, str]] = {}
+        for kind, names in people:
+            new = self._person(kind, names, taken)
+            known.setdefault(" ".join(names), (kind, " ".join(new)))
+            for name, surrogate in zip(names, new):
+                known.setdefault(name, (kind, surrogate))
+
+        out, kinds, done = [], [], 0
+        for lo, hi, kind in [*found, (len(text), len(text), "")]:
+            for start, end, person, new in _mentions(text, done, lo, known):
+                out += text[done:start], new
+                kinds.append(person)
+                done = end
+            out.append(text[done:lo])
+            if kind:
+                out.append(self.of(kind, text[lo:hi], taken))
+                kinds.append(kind)
+            done = hi
+        return "".join(out), kinds
+
+
+_CAPITALISED = re.compile(r"\b([^\W\d_a-zа-я][^\W\d_]+)\b(?= ([^\W\d_]+)\b|)")
+
+
+def _mentions(text: str, lo: int, hi: int, known: dict[str, tuple[str, str]]) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, kind and surrogate of known names between two positions, full names before parts of them."""
+    done = lo
+    for m in _CAPITALISED.finditer(text, lo, hi) if known else ():
+        full = f"{m[1]} {m[2]}"
+        name = full if full in known else m[1]
+        if m.start() >= done and name in known:
+            done = m.start() + len(name)
+            yield m.start(), done, *known[name]
 
 
 _BLANK = re.compile(r"\s")
