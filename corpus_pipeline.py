@@ -22,18 +22,24 @@ from packlens.session import share_package, stage
 
 # A text whose likeliest language is less probable than this has no language to speak of.
 LEAST_PROBABLE = 0.5
+# A text farther than this from its likeliest language is in none that the model learned.  Texts of a learned
+# language stay below it; where a text's label agrees with the model, odd spelling or vocabulary may double it.
+FARTHEST = 1.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a recognisable language; fills in a missing ``lang``.
 
-    Null texts and texts without letters go.  The model learns from the
-    labelled documents; if none is labelled, no language is known and all stay.
+    Null texts, texts without letters and texts in a language that no document
+    is labelled with go.  The model learns from the labelled documents; if none
+    is labelled, no language is known and all stay.
     """
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs
-    known = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_PROBABLE))
+    farthest = F.when(F.col("lang") == F.col("lang_pred"), 2 * FARTHEST).otherwise(FARTHEST)
+    known = identify_languages(docs, model, "_distance").where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_PROBABLE) & (F.col("_distance") <= farthest))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

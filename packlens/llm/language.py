@@ -15,6 +15,10 @@ BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 CHUNK_CHARS = 1 << 19
 UNKNOWN = "und"
+# A mean of n n-grams may be off by this many standard deviations over the root of n; n-grams overlap, so more than for free draws.
+CHANCE = 8.0
+# A few training texts can have n-grams that are all about as frequent.
+LEAST_SPREAD = 1.0
 _FACTORS = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
 
 
@@ -89,10 +93,15 @@ def _add(key: tuple, table: pa.Table) -> pa.Table:
 
 
 class LanguageModel:
-    """Log-probabilities of n-gram buckets per language: ``BUCKETS`` numbers for each."""
+    """Log-probabilities of n-gram buckets per language: ``BUCKETS`` numbers for each.
 
-    def __init__(self, languages: list[str], log_probability: np.ndarray):
+    ``usual`` and ``spread`` are their mean and standard deviation over the
+    n-grams of the language's own texts.
+    """
+
+    def __init__(self, languages: list[str], log_probability: np.ndarray, usual: np.ndarray, spread: np.ndarray):
         self.languages, self.log_probability = languages, log_probability
+        self.usual, self.spread = usual, spread
 
     @classmethod
     def fit(cls, labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -104,13 +113,27 @@ class LanguageModel:
         counted = rows.mapInArrow(_count, "lang string, counts binary").groupBy("lang").applyInArrow(_add, "lang string, counts binary")
         found = sorted((r["lang"], np.frombuffer(r["counts"], dtype=np.int64)) for r in counted.collect())
         found = [(name, c) for name, c in found if c.any()]
-        counts = np.array([c for _, c in found], dtype=np.float64).reshape(len(found), BUCKETS).T + smoothing
-        return cls([name for name, _ in found], np.log(counts / counts.sum(axis=0)).astype(np.float32))
+        seen = np.array([c for _, c in found], dtype=np.float64).reshape(len(found), BUCKETS).T
+        log_probability = np.log((seen + smoothing) / (seen + smoothing).sum(axis=0))
+        share = seen / seen.sum(axis=0)
+        usual = (share * log_probability).sum(axis=0)
+        spread = np.sqrt((share * (log_probability - usual) ** 2).sum(axis=0))
+        return cls([name for name, _ in found], log_probability.astype(np.float32), usual, spread)
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability; ``und`` and 0 without a letter."""
+        return self.measure(texts)[:2]
+
+    def measure(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """As ``predict``, and how far each text is from its likeliest language.
+
+        The distance is how much less probable the text's mean n-gram is than
+        that of the language's own texts, in standard deviations of one n-gram.
+        It does not grow with length; what a short text may be off by chance is
+        taken away.  It is infinite without a letter.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.inf)
         score = np.zeros((len(texts), len(self.languages)))
         grams = np.zeros(len(texts), dtype=np.int64)
         for bucket, owner in hashed_ngrams(texts):
@@ -122,26 +145,37 @@ class LanguageModel:
             grams += np.bincount(owner, minlength=len(texts))
         best = score.argmax(axis=1)
         share = 1 / np.exp(score - score.max(axis=1, keepdims=True)).sum(axis=1)
-        return [self.languages[b] if g else UNKNOWN for b, g in zip(best, grams)], np.where(grams > 0, share, 0.0)
+        n = np.maximum(grams, 1)
+        mean = score[np.arange(len(texts)), best] / n
+        distance = (self.usual[best] - mean) / np.maximum(self.spread[best], LEAST_SPREAD) - CHANCE / np.sqrt(n)
+        names = [self.languages[b] if g else UNKNOWN for b, g in zip(best, grams)]
+        return names, np.where(grams > 0, share, 0.0), np.where(grams > 0, distance, np.inf)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, distance: str | None = None) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` (0 to 1), predicted from ``text`` alone.
 
+    A name for ``distance`` also adds how far the text is from that language
+    (see ``LanguageModel.measure``).
+
     A null text and one without letters get ``und`` and 0, as do all texts if
-    the model learned no language.  Columns of these two names are replaced;
+    the model learned no language.  Columns of the added names are replaced;
     all others stay.
     """
-    kept = docs.drop("lang_pred", "score")
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    added += [StructField(distance, DoubleType())] if distance else []
+    kept = docs.drop(*[f.name for f in added])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = shared.value.predict(batch.column("text").to_pylist())
-            yield batch.append_column("lang_pred", pa.array(names, pa.string())).append_column("score", pa.array(score, pa.float64()))
+            names, *numbers = shared.value.measure(batch.column("text").to_pylist())
+            batch = batch.append_column("lang_pred", pa.array(names, pa.string()))
+            for field, values in zip(added[1:], numbers):
+                batch = batch.append_column(field.name, pa.array(values, pa.float64()))
+            yield batch
 
-    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

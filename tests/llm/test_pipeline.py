@@ -1,6 +1,9 @@
 """The corpus pipeline on small rows with odd ones among them."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from packlens.llm.language import held_out
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -35,3 +38,16 @@ def test_one_document_of_each_group_stays(spark):
     got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(
         [(3, copy(0)), (9, "one id"), (9, "two texts"), (None, "no id"), (7, ""), (8, None)], key=str)
+
+
+def test_only_texts_of_learned_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null and length(text) > 300")
+    # Spanish is never labelled, nor is a fifth of the other documents; of those, short openings are added.
+    unseen = (F.col("lang") == "es") | held_out(F.col("doc_id"))
+    marked = docs.withColumn("source", F.when(unseen, F.col("lang"))).withColumn("lang", F.when(~unseen, F.col("lang")))
+    short = marked.where("source != 'es'").withColumn("text", F.substring("text", 1, 60)).withColumn("source", F.lit("short"))
+    rows = marked.union(short).persist()
+    count = lambda df: {r.source: r["count"] for r in df.groupBy("source").count().collect()}
+    had, kept = count(rows), count(corpus_pipeline.keep_known_languages(spark, rows, ""))
+    assert kept.get("es", 0) <= 0.02 * had["es"] and kept[None] == had[None]
+    assert all(kept[k] >= 0.99 * had[k] for k in ("en", "fr", "de", "short"))
