@@ -45,13 +45,17 @@ def _name(points: np.ndarray, salt: int) -> np.ndarray:
 
 
 def cells(unit: np.ndarray, label: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Keys of each vector: per table its own cell and two neighbouring ones, each made of two E8 points."""
+    """Keys of each vector: per table its own cell and two neighbouring ones, each made of two E8 points.
+
+    Vectors of different labels or lengths share no key.
+    """
     rng = np.random.default_rng(seed)
     keys = []
+    group = mix(label.astype(np.int64).view(np.uint64)) ^ np.uint64(unit.shape[1])
     for table in range(TABLES):
         (a, a2), (b, b2) = (
             e8_points(unit @ rng.normal(scale=SPREAD / 8, size=(unit.shape[1], 8))) for _ in range(2))
-        own = mix(label.astype(np.int64).view(np.uint64) * np.uint64(TABLES) + np.uint64(table))
+        own = mix(group * np.uint64(TABLES) + np.uint64(table))
         for p, q in ((a, b), (a2, b), (a, b2)):
             keys.append(mix(_name(p, 1) ^ mix(_name(q, 2)) ^ own).view(np.int64))
     return np.stack(keys, axis=1)

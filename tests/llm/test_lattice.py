@@ -28,3 +28,20 @@ def test_links_match_all_pairs(spark, monkeypatch, tile):
         low = np.minimum(low, np.where(link, low, n).min(axis=1))
     assert [got[i].component_id for i in range(n)] == low.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(n, len(rows)))
+
+
+def test_vectors_of_different_lengths_share_no_cell():
+    rng = np.random.default_rng(4)
+    keys = []
+    for size in (8, 64):
+        x = rng.normal(size=(3000, size))
+        keys.append(set(lattice.cells(x / np.linalg.norm(x, axis=1)[:, None], np.zeros(3000, dtype=np.int64)).ravel().tolist()))
+    assert not keys[0] & keys[1]
+
+
+def test_odd_lengths_take_no_links_from_others(spark):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(300, 64)), 2, axis=0)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(1000 + i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(3000, 8)))]
+    got = lattice.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 1000").collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(i, 1, i - i % 2) for i in range(600)]
