@@ -15,6 +15,7 @@ from packlens.llm.ngram_join import similar_documents
 from packlens.llm.packing import pack_documents
 from packlens.llm.posting_search import nearest_by_product
 from packlens.llm.privacy import replace_personal_data
+from packlens.llm.quality import QualityModel, apply_quality_rules
 from packlens.llm.sharding import interleaved_shards
 from packlens.session import share_package
 
@@ -87,3 +88,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with the number of its near copies and the group that they form."""
     return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept, by a model of the documents labelled good."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("trusted"))
+    return apply_quality_rules(docs, QualityModel.fit(docs, labels)).drop("text")

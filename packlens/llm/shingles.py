@@ -30,7 +30,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_CASED_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE = _CASED_BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,8 +55,8 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and the index of each word's text."""
+def word_hashes(texts: Sequence[bytes], cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the index of each word's text; A-Z count as a-z unless ``cased``."""
     joined = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     blank = _SPACE[joined]
     edge = np.flatnonzero(blank[1:] != blank[:-1]) + 1
@@ -64,13 +65,14 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     start, end = edge[0::2], edge[1::2]
     up, down = _Powers.of(len(joined) + 1)
     total = np.zeros(len(joined) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[joined] * up[: len(joined)], out=total[1:])
+    np.cumsum((_CASED_BYTE if cased else _BYTE)[joined] * up[: len(joined)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
     firsts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
     return hashes, np.searchsorted(firsts, start, side="right") - 1
 
 
-def _chunks(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+    """Cuts the texts into spans of some ``CHUNK_BYTES``; a longer text is a span of its own."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         if i > first and size + len(t) > CHUNK_BYTES:
@@ -84,7 +86,7 @@ def _chunks(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
 def shingle_sets(texts: Sequence[bytes | None]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text (None counts as empty)."""
     texts = [t or b"" for t in texts]
-    for lo, hi in _chunks(texts):
+    for lo, hi in chunks(texts):
         words, owner = word_hashes(texts[lo:hi])
         counts = np.bincount(owner, minlength=hi - lo)
         ends = np.cumsum(counts)
