@@ -92,9 +92,14 @@ def bytes_as_text(value: Column) -> Column:
 def is_one_object(text: Column) -> Column:
     """Whether a text is a JSON object with nothing but white space around it.
 
-    Parsers stop after the first object; as the element of an array the text is read to its end.
+    Parsers stop after the first object.  As the only element of an array the
+    text is read to its end, unless a bracket after the object closes the array
+    early.  Such a bracket does not close an object, so texts that may hold one are
+    also read as the only field of an object.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}")))) == 1
+    whole = element & F.when(text.rlike(r"\}\s*\]"), field).otherwise(F.lit(True))
     return F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$") & whole, F.lit(False))
 
 

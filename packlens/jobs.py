@@ -21,7 +21,10 @@ from packlens.operators import condition, fleet, packets, sessions, store_histor
 from packlens.operators.decode import DECODED_STORE_CTES, accepted, decode_store, header, of_type, rejected
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.plans import outputs
-from packlens.plans.report import REPORT_BASE_SQL, kept_packets, report_features, report_from_features, with_earlier_packet
+from packlens.plans.editions import Editions
+from packlens.plans.report import (
+    REPORT_BASE_SQL, features_of, kept_and_rejected, kept_packets, report_features, report_from_features, with_earlier_packet,
+)
 from packlens.session import job_folder, new_run_folder, stage
 from packlens.sources import store as S
 from packlens.sources.limits import read_limits
@@ -45,6 +48,10 @@ def _report_stats(spark: SparkSession, tables: str) -> DataFrame:
     return with_statistics(_features(spark, tables), PARAMS)
 
 
+def _report(spark: SparkSession, tables: str) -> DataFrame:
+    return report_from_features(_features(spark, tables), PARAMS)
+
+
 # --- the store -------------------------------------------------------------
 
 def kv_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -251,8 +258,13 @@ def valid_cell_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pack_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per cell-data packet: pack power and the spread of its cells in voltage, resistance and power."""
-    return report_from_features(_features(spark, tables), PARAMS)
+    """Per cell-data packet: pack power and the spread of its cells in voltage, resistance and power.
+
+    Rejected packets are written with their reason to the job's folder, as the table ``quarantine``.
+    """
+    kept, rejects = kept_and_rejected(_store(spark, tables), PARAMS)
+    Editions(spark, f"{job_folder(spark, 'pack-report')}/quarantine").publish(rejects.write.parquet)
+    return report_from_features(features_of(kept, PARAMS), PARAMS)
 
 
 def internal_resistance_delta_divisor(spark: SparkSession, tables: str) -> DataFrame:
@@ -300,7 +312,7 @@ def cell_voltage_outliers(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per device and day: packets, mean power, greatest voltage spread and mean resistance."""
-    return CA.device_daily(pack_report(spark, tables))
+    return CA.device_daily(_report(spark, tables))
 
 
 def charge_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -324,7 +336,7 @@ def device_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_energy_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Energy that flows into and out of each device's pack per day."""
-    report = stage(pack_report(spark, tables).select("imei", "timeIn", "seq", "row_key", "sumPower"), "report-power")
+    report = stage(_report(spark, tables).select("imei", "timeIn", "seq", "row_key", "sumPower"), "report-power")
     return condition.energy_by_day(report, PARAMS.rows_per_bucket)
 
 
@@ -374,22 +386,22 @@ def approx_top_devices_by_packets(spark: SparkSession, tables: str) -> DataFrame
 
 def format_report(spark: SparkSession, tables: str) -> DataFrame:
     """The report printed with two decimals, as text."""
-    return outputs.formatted_report(pack_report(spark, tables))
+    return outputs.formatted_report(_report(spark, tables))
 
 
 def sampled_pack_report(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible one-percent sample of the report, computed over all packets."""
-    return outputs.sample_rows(pack_report(spark, tables), 0.01, 42)
+    return outputs.sample_rows(_report(spark, tables), 0.01, 42)
 
 
 def write_report(spark: SparkSession, tables: str) -> DataFrame:
     """The report written as JSON lines to a folder, read back."""
-    return outputs.write_json_lines(pack_report(spark, tables), new_run_folder(spark, "report-lines"))
+    return outputs.write_json_lines(_report(spark, tables), job_folder(spark, "report-lines"))
 
 
 def save_results(spark: SparkSession, tables: str) -> DataFrame:
     """The report stored partitioned by type and day, read back."""
-    report = stage(pack_report(spark, tables), "report")
+    report = stage(_report(spark, tables), "report")
     path = new_run_folder(spark, "report-table")
     outputs.save_report_table(report, path)
     return outputs.read_report_table(spark, path, report.schema)
@@ -406,16 +418,16 @@ def feature_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def records_to_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The fields of stored packet records as text, one column per field."""
+    """The fields of stored packet records as text, one column for every field that occurs."""
     decoded = decode_store(_store(spark, tables), PARAMS).where(F.col("reason").isNull())
     records = decoded.select("row_key", F.from_json("payload", "map<string,string>").alias("record"))
-    return wide.records_to_table(records, [*wide.HEADER_NAMES, "volt", "temps", "maxCell", "minCell"])
+    return wide.records_to_table(stage(records, "packet-records"))
 
 
 def pack_report_text_export(spark: SparkSession, tables: str) -> DataFrame:
     """One text record of 1,515 two-decimal values per cell-data packet, written and read back."""
     records = outputs.feature_record(_features(spark, tables), PARAMS)
-    return outputs.write_text_records(records, new_run_folder(spark, "report-records"))
+    return outputs.write_text_records(records, job_folder(spark, "report-records"))
 
 
 # --- DuckDB statements of the jobs, over views named after the input tables ----------
@@ -748,7 +760,7 @@ def feed_ingest_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     root = new_run_folder(spark, "feed-ingest")
     FP.quarantine(decoded).write.parquet(f"{root}/quarantine")
     FP.write_ingested(FP.first_copies(decoded), f"{root}/packets")
-    return spark.read.parquet(f"{root}/packets").select(*FP.INGEST_COLUMNS)
+    return spark.read.schema(FP.INGEST_SCHEMA).parquet(f"{root}/packets").select(*FP.INGEST_COLUMNS)
 
 
 def feed_store_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -771,26 +783,29 @@ def merge_feed_into_store(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_upsert_with_feed(spark: SparkSession, tables: str) -> DataFrame:
-    """The saved store report brought up to date with fed packets by upsert, read back."""
+    """The saved report brought up to date with fed packets by upsert, read back.
+
+    The report is saved in the job's folder; only the first run there computes it from the store.
+    """
     from packlens.plans import feed as FP
 
-    root = new_run_folder(spark, "report-upsert")
+    saved = Editions(spark, job_folder(spark, "report-upsert"))
     stored = stage(FP.stored_cell_packets(_store(spark, tables), PARAMS), "stored-packets")
-    FP.report_over(stored, PARAMS).write.parquet(f"{root}/v0")
+    path = saved.newest() or saved.publish(FP.report_over(stored, PARAMS).write.parquet)
     fed = stage(FP.fed_cell_packets(_feed(spark, tables), stored, PARAMS), "fed-packets")
     fresh = stage(FP.refreshed_rows(stored, fed, PARAMS), "refreshed-rows")
-    merged, _ = FP.upsert(spark.read.parquet(f"{root}/v0"), fresh)
-    merged.write.parquet(f"{root}/v1")
-    return spark.read.parquet(f"{root}/v1").select(*[c for c in REPORT_COLUMNS if c != "row_key"])
+    merged, _ = FP.upsert(spark.read.parquet(path), fresh)
+    return spark.read.parquet(saved.publish(merged.write.parquet)).select(*[c for c in REPORT_COLUMNS if c != "row_key"])
 
 
 def pack_report_time_range_resume(spark: SparkSession, tables: str) -> DataFrame:
     """The report of one week, computed as a resumable range with the packets before it taken into account."""
     from packlens.plans import ranges
 
-    kept = ranges.staged_kept(kept_packets(_store(spark, tables), PARAMS))
+    week = (1741824000, 1742428800)
     runner = ranges.RangeRunner(spark, job_folder(spark, "report-ranges"), PARAMS)
-    runner.run(kept, [(1741824000, 1742428800)])
+    if week not in runner.finished():
+        runner.run_range(ranges.staged_kept(kept_packets(_store(spark, tables), PARAMS)), *week)
     return runner.report()
 
 
@@ -833,6 +848,11 @@ def stream_device_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return _streams(spark, tables, "stream-silence").device_silence_alerts(7200)
 
 
+def live_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices silent for more than two hours as of the newest arrival, known without waiting for their next packet."""
+    return _streams(spark, tables, "live-silence").live_silence_alerts(7200)
+
+
 def stream_pack_report(spark: SparkSession, tables: str) -> DataFrame:
     """The per-packet report over the fed packets, revised as late packets arrive."""
     return _streams(spark, tables, "stream-report").pack_report()
@@ -849,7 +869,7 @@ def device_clustering_ir_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Devices in four k-means clusters of resistance, voltage spread and power profile."""
     from packlens.operators import models
 
-    return models.cluster_devices(pack_report(spark, tables), k=4)
+    return models.cluster_devices(_report(spark, tables), k=4)
 
 
 def cell_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,10 @@ REPORT_COLUMNS = [
     "row_key", "imei", "type", "timeIn", "timeData", "seq", "current", "soc", "sumVolt",
     *STAT_COLUMNS, "isWarmup",
 ]
+REPORT_SCHEMA = (
+    "row_key binary, imei string, type string, timeIn bigint, timeData bigint, seq int, current int, soc double, sumVolt double, "
+    + ", ".join(f"{c} double" for c in STAT_COLUMNS) + ", isWarmup boolean"
+)
 
 
 def _barrier(df: DataFrame, keep: list[str], *named) -> DataFrame:

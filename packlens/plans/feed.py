@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from packlens.config import ReportParams
 from packlens.functions.numbers import INTEGER_PATTERN
-from packlens.functions.payload import PACKET_COLUMNS, decode_payloads
+from packlens.functions.payload import PACKET_COLUMNS, PACKET_SCHEMA, decode_payloads
 from packlens.functions.rowkey import build_key
 from packlens.operators.decode import decode_store
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
@@ -18,6 +19,9 @@ from packlens.session import stage
 
 IDENTITY = ["imei", "type", "timeIn", "seq"]
 INGEST_COLUMNS = [*PACKET_COLUMNS, "feed_id", "received_at", "gateway", "copies"]
+INGEST_SCHEMA = T.StructType([
+    *PACKET_SCHEMA.fields, T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("gateway", T.StringType()), T.StructField("copies", T.IntegerType())])
 
 
 def decode_feed(feed: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:

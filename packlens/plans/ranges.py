@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
-from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
+from packlens.operators.features import REPORT_COLUMNS, REPORT_SCHEMA, with_cell_arrays, with_statistics
 from packlens.plans.report import DEVICE_ORDER, with_earlier_packet
 from packlens.session import stage
 
 
+_LOG = "t0 bigint, t1 bigint, run string"
+
+
 def range_report(kept: DataFrame, t0: int, t1: int, params: ReportParams = ReportParams()) -> DataFrame:
     """Report rows of the kept packets with t0 <= timeIn < t1, their earlier packets taken from before t0."""
     time = F.col("timeIn")
@@ -53,10 +56,8 @@ class RangeRunner:
 
     def finished(self) -> set[tuple[int, int]]:
         """Ranges recorded as finished (a handful of rows: one per range)."""
-        try:
-            rows = self.spark.read.parquet(self.log_path).select("t0", "t1").distinct().collect()
-        except Exception:
-            return set()
+        self.spark.createDataFrame([], _LOG).write.mode("ignore").parquet(self.log_path)
+        rows = self.spark.read.schema(_LOG).parquet(self.log_path).select("t0", "t1").distinct().collect()
         return {(r["t0"], r["t1"]) for r in rows}
 
     def run(self, kept: DataFrame, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -78,11 +79,11 @@ class RangeRunner:
             .partitionBy("range_start")
             .parquet(self.report_path)
         )
-        log = self.spark.createDataFrame([(t0, t1, uuid.uuid4().hex)], "t0 bigint, t1 bigint, run string")
+        log = self.spark.createDataFrame([(t0, t1, uuid.uuid4().hex)], _LOG)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(self.report_path).select(*REPORT_COLUMNS)
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_path).select(*REPORT_COLUMNS)
 
 
 def staged_kept(kept: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.config import ReportParams
+from packlens.functions.payload import PACKET_COLUMNS
 from packlens.operators.decode import DECODED_STORE_CTES, accepted, decode_store, of_type
 from packlens.operators.features import REPORT_COLUMNS, with_cell_arrays, with_statistics
 from packlens.operators.ordered import with_earlier
@@ -44,12 +45,26 @@ def with_earlier_packet(kept: DataFrame, params: ReportParams = ReportParams(),
     )
 
 
-def report_features(store: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
-    """Kept packets with ``earlier``, ``isWarmup``, ``ir``, ``maxCurrent`` and ``sop``."""
-    kept = stage(kept_packets(store, params), "kept-packets")
+def kept_and_rejected(store: DataFrame, params: ReportParams = ReportParams()) -> tuple[DataFrame, DataFrame]:
+    """The kept packets, and the rejected row keys with their reason and payload, from one decode of the store."""
+    decoded = decode_store(store, params)
+    is_rejected = F.col("reason").isNotNull()
+    wanted = decoded.where(is_rejected | (F.col("type") == params.packet_type)).select(
+        "row_key", *PACKET_COLUMNS, "reason", F.when(is_rejected, F.col("payload")).alias("payload"), is_rejected.alias("is_rejected"))
+    both = stage(wanted, "decoded-packets", partition_by="is_rejected")
+    return both.where("not is_rejected").select("row_key", *PACKET_COLUMNS), both.where("is_rejected").select("row_key", "reason", "payload")
+
+
+def features_of(kept: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """A staged table of kept packets with ``earlier``, ``isWarmup``, ``ir``, ``maxCurrent`` and ``sop``."""
     return with_cell_arrays(with_earlier_packet(kept, params), params)
 
 
+def report_features(store: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """The store's kept packets with their features (see ``features_of``)."""
+    return features_of(stage(kept_packets(store, params), "kept-packets"), params)
+
+
 def report_from_features(features: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     return with_statistics(features, params).select(*REPORT_COLUMNS)
 

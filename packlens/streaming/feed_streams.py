@@ -1,11 +1,12 @@
 """Streaming jobs over the gateway feed.
 
 Each job reads the feed as a stream of files with a declared schema and
-processes every micro-batch with ``foreachBatch``.  There are two kinds:
+processes every micro-batch with ``foreachBatch``.  There are three kinds:
 
-* Counters and first or last packets merge from parts: a batch appends what
-  its own messages add up to, and the result merges all batches' parts.
-  A batch reads nothing but itself.
+* Counters merge from parts: a batch appends what its own messages add up to,
+  and the result merges all batches' parts.  A batch reads nothing but itself.
+* States of one row per device are taken over from the batch before, brought up
+  to date and written anew; the newest batch holds the state.
 * Windows, gaps and reports depend on other packets.  A batch appends its
   packets to a log, partitioned so that it reads back only the days or device
   groups it touches, recomputes what its packets can change, and appends that
@@ -25,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from packlens.config import ReportParams
 from packlens.functions.payload import PACKET_COLUMNS
@@ -53,14 +55,28 @@ class BatchLog:
         writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
         writer.parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """All rows of committed batches, one attempt per batch; ``where`` selects partitions to read."""
-        rows = self.spark.read.parquet(self.path)
+    def read(self, where: Column | None = None, columns: T.StructType | None = None) -> DataFrame:
+        """All rows of committed batches, one attempt per batch; ``where`` selects partitions to read.
+
+        With ``columns``, the log may still be missing or hold no rows.
+        """
+        reader = self.spark.read
+        if columns is not None:
+            schema = T.StructType([*columns.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch", "attempt").parquet(self.path)
+            reader = reader.schema(schema)
+        rows = reader.parquet(self.path)
         if where is not None:
             rows = rows.where(where)
         newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
         return rows.join(newest, on=["batch", "attempt"], how="left_semi").drop("attempt")
 
+    def state(self, columns: T.StructType, before: int | None = None) -> DataFrame:
+        """The rows of the newest batch, or of the newest one before batch ``before``."""
+        rows = self.read(None if before is None else F.col("batch") < before, columns)
+        newest = rows.agg(F.max("batch")).first()[0]
+        return rows.where(F.col("batch") == F.lit(newest)).drop("batch")
+
 
 def newest_per_key(log: DataFrame, key: str = "_key") -> DataFrame:
     """Rows of the newest batch of each key (one aggregation and a semi-join on key and batch)."""
@@ -109,25 +125,38 @@ class FeedStreams:
     def _quarantine(self, name: str, batch: DataFrame, batch_id: int) -> None:
         self._log(f"{name}_quarantine").append(FP.quarantine(batch), batch_id)
 
-    def _read_back(self, log: BatchLog, batch: DataFrame, partition: str) -> DataFrame:
+    def _read_back(self, log: BatchLog, batch: DataFrame, partition: str, where: Column | None = None) -> DataFrame:
         """The log's rows in the partitions that ``batch`` touches: a few days, or groups of a fixed number."""
         touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        return log.read(F.col(partition).isin([t for t in touched if t is not None])).drop("batch")
+        wanted = F.col(partition).isin([t for t in touched if t is not None])
+        return log.read(wanted if where is None else wanted & where, batch.schema).drop("batch")
 
     # -- merged from parts ---------------------------------------------------------------
 
     def packet_ingest(self) -> DataFrame:
-        """Each packet's earliest message and its number of copies."""
+        """Each packet's earliest message and its number of copies.
+
+        The table ``packet_ingest`` gets each packet once.  Messages that deliver it
+        again in a later batch go to a table of their own, which adds to the copies and
+        may hold an earlier message.
+        """
         name = "packet_ingest"
+        packets, again = self._log(name), self._log(f"{name}_redelivered")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             self._quarantine(name, batch, batch_id)
-            self._log(name).append(FP.first_copies(batch), batch_id)
+            firsts = FP.first_copies(batch).withColumn("day", F.floor(F.col("timeIn") / 86400)).persist()
+            # What an unfinished attempt at this batch wrote does not count.
+            known = self._read_back(packets, firsts, "day", F.col("batch") < batch_id).select(*FP.IDENTITY)
+            again.append(firsts.join(known, FP.IDENTITY, "left_semi").select(*FP.INGEST_COLUMNS), batch_id)
+            packets.append(firsts.join(known, FP.IDENTITY, "left_anti").select(*FP.INGEST_COLUMNS, "day"), batch_id, partition_by="day")
+            firsts.unpersist()
             batch.unpersist()
 
         self._run(name, handle)
-        return FP.merge_copies(self._log(name).read())
+        both = [log.read(columns=FP.INGEST_SCHEMA).select(*FP.INGEST_COLUMNS) for log in (packets, again)]
+        return FP.merge_copies(both[0].unionByName(both[1]))
 
     def rejects_by_reason(self) -> DataFrame:
         name = "rejects_by_reason"
@@ -165,11 +194,42 @@ class FeedStreams:
         order = F.struct("timeIn", "seq", -F.unix_micros("received_at"), -F.col("feed_id"))
         latest = lambda rows: rows.groupBy("imei").agg(F.max_by(F.struct(*cols), order).alias("m")).select("m.*")
 
+        columns = T.StructType([f for c in cols for f in FP.INGEST_SCHEMA.fields if f.name == c])
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            before = self._log(name).state(columns, before=batch_id).select(*cols)
+            self._log(name).append(latest(before.unionByName(self._cell_messages(batch).select(*cols))), batch_id)
+
+        self._run(name, handle)
+        return self._log(name).state(columns).select(*cols)
+
+    def live_silence_alerts(self, silent_after_s: int = 7200) -> DataFrame:
+        """Devices that are silent now: imei, last_time_in, silent_s.
+
+        The newest arrival of any message tells what time it is, so an alert needs no
+        packet of the silent device itself.  The table ``live_silence_alerts_events``
+        tells when alerts began and ended.
+        """
+        name = "live_silence_alerts"
+        columns = T.StructType([T.StructField("imei", T.StringType()), T.StructField("last_time_in", T.LongType()),
+                                T.StructField("now", T.LongType()), T.StructField("is_silent", T.BooleanType())])
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._log(name).append(latest(self._cell_messages(batch)), batch_id)
+            before = self._log(name).state(columns, before=batch_id)
+            counts = F.col("reason").isNull() & F.col("imei").isNotNull() & F.col("timeIn").isNotNull()
+            # Messages that name no device still tell the time; they share the row without an imei.
+            heard = batch.select(F.when(counts, F.col("imei")).alias("imei"), F.when(counts, F.col("timeIn")).alias("last_time_in"),
+                                 F.floor(F.unix_micros("received_at") / 1_000_000).alias("now"))
+            times = stage(before.select("imei", "last_time_in", "now", "is_silent").unionByName(heard, allowMissingColumns=True).groupBy("imei").agg(
+                F.max("last_time_in").alias("last_time_in"), F.max("now").alias("now"), F.max("is_silent").alias("was_silent")), name)
+            silent = F.col("now") - F.col("last_time_in") > silent_after_s
+            state = times.withColumn("now", F.lit(times.agg(F.max("now")).first()[0]).cast("bigint")).withColumn("is_silent", F.coalesce(silent, F.lit(False)))
+            changed = state.where(F.col("is_silent") != F.coalesce("was_silent", F.lit(False)))
+            self._log(f"{name}_events").append(changed.select("imei", "is_silent", "now", "last_time_in"), batch_id)
+            self._log(name).append(state.select("imei", "last_time_in", "now", "is_silent"), batch_id)
 
         self._run(name, handle)
-        return latest(self._log(name).read())
+        return self._log(name).state(columns).where("is_silent").select("imei", "last_time_in", (F.col("now") - F.col("last_time_in")).alias("silent_s"))
 
     # -- recomputed from the log -----------------------------------------------------------
 

@@ -1,5 +1,7 @@
 """Decoding payloads: accepted packets, rejects and their reasons."""
 
+import json
+
 import pytest
 from builders import key, packet, store_frame
 
@@ -23,6 +25,9 @@ CASES = [
     ('{"imei":"860000000000001","volt":[1,2]', "malformed_json"),
     (b"\xff\xfe\x00garbage", "malformed_json"),
     ("[1, 2]", "malformed_json"),
+    *[(json.dumps(packet()) + rest, "malformed_json") for rest in ("],{}", "],[{}", "},{}", ',"q":{}', "]},[{}", " {}")],
+    (packet(note="}],{"), None),
+    (packet(notes=[{"a": [{}]}]), None),
     ({**packet(), "volt": "3300"}, "missing_array"),
     ({k: v for k, v in packet().items() if k != "temps"}, "missing_array"),
     (packet(temps=[]), "empty_array"),
