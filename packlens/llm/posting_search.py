@@ -46,7 +46,11 @@ class CentroidGraph:
         while len(groups) < lists and min(map(len, groups)) > 1:
             groups = [half for g in groups for half in self._halves(points, g, rng)]
         self.centroids = np.array([points[g].mean(axis=0) for g in groups])
-        links = [set(row[:NEIGHBOURS].tolist()) for row in self._distances(self.centroids).argsort(axis=1)]
+        links = []
+        for lo in range(0, len(groups), 256):
+            distance = self._distances(self.centroids[lo : lo + 256])
+            near = np.argpartition(distance, min(NEIGHBOURS, len(groups) - 1), axis=1)[:, :NEIGHBOURS]
+            links += [set(row) for row in near.tolist()]
         for i in range(len(links)):
             for j in list(links[i]):
                 links[j].add(i)
@@ -120,14 +124,17 @@ class CentroidGraph:
         return float(np.quantile(needed, COVERED)) if needed else 1.0
 
 
-def top_rows(score: np.ndarray, k: int) -> np.ndarray:
-    """Marks the k largest of each row; of equal ones the first."""
-    if score.shape[1] <= k:
-        return np.isfinite(score)
-    least = np.partition(score, -k, axis=1)[:, -k][:, None]
-    above, equal = score > least, score == least
-    room = k - above.sum(axis=1)[:, None]
-    return (above | (equal & (np.cumsum(equal, axis=1) <= room))) & np.isfinite(score)
+def _exact_best(query: np.ndarray, x: np.ndarray, rows: np.ndarray, score: np.ndarray, scale: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of ``rows``, which are in the order of their ids, and their scores.
+
+    A matrix product rounds differently from place to place, so equal vectors may not
+    tie there.  All rows within its rounding of the k-th are therefore scored again, one like the other.
+    """
+    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+    near = np.flatnonzero((score >= least - 4e-16 * len(query) * scale) & np.isfinite(score))
+    exact = (x[rows[near]] * query).sum(axis=1)
+    best = np.argsort(-exact, kind="stable")[:k]
+    return rows[near[best]], exact[best]
 
 
 def _scan(k: int):
@@ -140,14 +147,13 @@ def _scan(k: int):
             order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
             if not asks.any() or not len(order):
                 continue
+            length = np.sqrt((x * x).sum(axis=1))
             for at in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // 512)):
-                # Rounded, so that equal vectors tie wherever they stand in the matrix.
-                score = np.round(x[at] @ x[order].T, 13)
+                score = x[at] @ x[order].T
                 score[ids[at][:, None] == ids[order]] = -np.inf
-                best = [np.flatnonzero(row) for row in top_rows(score, k)]
+                best = [_exact_best(x[q], x, order, row, length[q] * length[order].max(), k) for q, row in zip(at.tolist(), score)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at]), pa.array([ids[order[b]].tobytes() for b in best], pa.binary()),
-                     pa.array([s[b].tobytes() for s, b in zip(score, best)], pa.binary())],
+                    [pa.array(ids[at]), pa.array([ids[b].tobytes() for b, _ in best], pa.binary()), pa.array([s.tobytes() for _, s in best], pa.binary())],
                     names=["query_id", "ids", "scores"])
 
     return run
@@ -174,13 +180,14 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored
     and rows repeated under one id count once.  Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``, nearest first and ties to the smaller id.
-    Vectors that are null, zero, hold null or non-finite components, or differ
-    in length from most, take no part.
+    Vectors that are null, zero, or hold null or non-finite components take no part.
+    Vectors of different lengths never meet.
 
     The lists are fitted on at most ``SAMPLE`` vectors; every vector is then
     filed, border ones in several lists.  The share of true neighbours found is
     set by ``COVERED`` on that sample.  Lists with many vectors or queries are
-    cut into tiles.
+    cut into tiles.  Vectors of a less common length are in one list for each
+    length and are all compared.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).where(usable()).dropDuplicates(["vec_id"])
@@ -190,7 +197,8 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     schema = "query_id bigint, rank int, vec_id bigint, score double"
     if sizes is None:
         return spark.createDataFrame([], schema)
-    rows = rows.where(F.col("size") == sizes["size"])
+    others = rows.where(F.col("size") != sizes["size"])
+    everything, rows = rows, rows.where(F.col("size") == sizes["size"])
     every = -(-sizes["n"] // SAMPLE)
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0).select("embedding").limit(2 * SAMPLE).toArrow()
     if not len(sample):
@@ -211,16 +219,19 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(pa.array(row)), pa.array(place), pa.array(asks)], names=["vec_id", "list", "asks"])
 
-    filed = stage(rows.select("vec_id", "embedding", "asks").mapInArrow(file, "vec_id bigint, list bigint, asks boolean"), "posting-search")
+    filed = rows.select("vec_id", "embedding", "asks").mapInArrow(file, "vec_id bigint, list bigint, asks boolean")
+    # Lists of the other lengths have numbers below zero.
+    roles = F.explode(F.when(F.col("asks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    filed = stage(filed.unionByName(others.select("vec_id", (-F.col("size")).cast("bigint").alias("list"), roles.alias("asks"))), "posting-search")
     parts = lambda flag: F.greatest(F.lit(1), F.ceil(F.count_if(F.col("asks") == flag) / TILE)).cast("bigint")
     cut = filed.groupBy("list").agg(parts(False).alias("parts"), parts(True).alias("query_parts"))
     own = lambda n: F.array(F.pmod(F.xxhash64("vec_id"), F.col(n)))
     all_ = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
     tiles = (
-        filed.join(F.broadcast(cut), "list")
+        filed.join(cut, "list")
         .withColumn("part", F.explode(F.when(F.col("asks"), all_("parts")).otherwise(own("parts"))))
         .withColumn("query_part", F.explode(F.when(F.col("asks"), own("query_parts")).otherwise(all_("query_parts"))))
-        .drop("parts", "query_parts").join(rows.select("vec_id", "embedding"), "vec_id")
+        .drop("parts", "query_parts").join(everything.select("vec_id", "embedding"), "vec_id")
     )
     found = gathered(tiles, ["list", "part", "query_part"]).mapInArrow(_scan(k), "query_id bigint, ids binary, scores binary")
     return gathered(found, ["query_id"]).mapInArrow(_merge(k), schema)
