@@ -13,24 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# Titles by what they tell of a person's gender; those that tell nothing also follow the others.
+TITLES = {
+    "woman": "Mrs|Ms|Miss|Lady|Dame|Frau|Madame|Mme|Señora|Doña|Госпожа",
+    "man": "Mr|Sir|Herr|Monsieur|Señor|Don|Господин",
+    "person": "Dr|Prof|Professor",
+}
+_ALSO = rf"(?: (?:{TITLES['person']})\b\.?)*"
+_NAMES = r" [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?"
 # What stands for personal data, by kind; the first kind that matches wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{30,}|"
               r"(?<![A-Za-z])(?i:token|secret|passw(?:or)?d|api[_-]?key)[\"']?\s*[:=]\s*[\"']?[A-Za-z0-9+/_.-]{8,}",
-    "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
+    # Four numbers after the word version are none.
+    "ip": rf"(?<![\w.])(?<!(?i:version) ){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w]|[.-]\d)|(?<!\w)\+\d{8,14}(?!\w)",
-    "woman": r"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Doña|Госпожа)\b\.? [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
-    "man": r"\b(?:Mr|Herr|Monsieur|Señor|Don|Господин)\b\.? [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
+    **{kind: rf"\b(?:{titles})\b\.?{_ALSO}{_NAMES}" for kind, titles in TITLES.items()},
 }
+_TITLE = re.compile(rf"(?:{'|'.join(TITLES.values())})\b\.?{_ALSO} ")
 FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 # Every match holds one of these, so only their surroundings are searched.
 # The secrets' words start with a class of letters, long s included, which the search can skip by.
 HINT = re.compile(r"[0-9@]+|[tT](?i:oken)[\"']?\s*[:=]|[sSſ](?i:ecret)[\"']?\s*[:=]|[pP](?i:assw(?:or)?d)[\"']?\s*[:=]|"
-                  r"[aA](?i:pi[_-]?key)[\"']?\s*[:=]|A[KS]IA|gh[pousr]_|\b(?:M(?:rs?|s|iss|me|adame|onsieur)|Frau|Herr|Señora?|Do[nñ]a?|Госпо(?:жа|дин))\b")
+                  r"[aA](?i:pi[_-]?key)[\"']?\s*[:=]|A[KS]IA|gh[pousr]_|"
+                  rf"\b(?:{'|'.join(TITLES.values())})\b")
 AROUND = 48
 
 # Surrogate names by gender and script.
@@ -39,6 +49,8 @@ GIVEN = {
     ("man", "latin"): "Adam Bruno David Felix Hugo Jonas Leon Martin Oscar Paul Simon Victor".split(),
     ("woman", "cyrillic"): "Анна Вера Дарья Елена Инна Мария Нина Ольга".split(),
     ("man", "cyrillic"): "Антон Борис Виктор Иван Олег Павел Роман Юрий".split(),
+    ("person", "latin"): "Alexis Andrea Chris Dominique Kim Luca Nicola Noah Robin Sasha Toni Yael".split(),
+    ("person", "cyrillic"): "Валя Женя Саша Слава Тоня Шура".split(),
 }
 FAMILY = {
     "latin": "Abel Berger Costa Duval Engel Fontana Garcia Hansen Keller Lambert Moreno Novak Olsen Peters Rossi Weber".split(),
@@ -54,7 +66,8 @@ class Surrogates:
     format: digits stay digits and letters stay letters of their case.  A
     permutation gives different values different surrogates and one value the
     same surrogate in every text, with no table to share.  Names come from
-    short lists, so those of one text are checked and moved on until distinct.
+    short lists, so those of one text are checked and moved on until they differ
+    from each other and from every capitalised word of the text.
     """
 
     def __init__(self, key: bytes):
@@ -89,7 +102,7 @@ class Surrogates:
         return "".join(reversed(out))
 
     def of(self, kind: str, text: str, taken: dict[tuple[str, str], str]) -> str:
-        """The surrogate of an entity; ``taken`` maps the text's names, by role, to their surrogates so far."""
+        """The surrogate of an entity; ``taken`` maps the text's names, by role, to their surrogates so far, and holds what is in use."""
         if kind == "ip":
             value = self.permute(int.from_bytes(bytes(map(int, text.split(".")))), 1 << 32, kind)
             return ".".join(map(str, value.to_bytes(4)))
@@ -107,24 +120,36 @@ class Surrogates:
         if kind == "secret":
             start = re.match(r"AKIA|ASIA|gh\w_|.*?[:=]\s*[\"']?", text, re.DOTALL).end()
             return text[:start] + self.recode(text[start:], kind)
-        if kind in ("woman", "man"):
-            title, *names = text.split(" ")
-            return " ".join([title, *self._person(kind, names, taken)])
+        if kind == "email":
+            end = text.rindex(".")
+            return self.recode(text[:end], kind) + text[end:]
+        if kind == "iban":
+            return self._iban(text)
+        if kind in TITLES:
+            title = _TITLE.match(text)[0]
+            return title + " ".join(self._person(kind, text[len(title) :].split(" "), taken))
         return self.recode(text, kind)
 
+    def _iban(self, text: str) -> str:
+        """Keeps country and spacing; the check digits keep their distance from the right ones, so valid numbers stay valid."""
+        country, check, account = text[:2], int(text[2:4]), text[4:]
+        new = self.recode(account, f"iban {country}")
+        if 2 <= check <= 98:
+            check = (check - _iban_check(country, account) + _iban_check(country, new) - 2) % 97 + 2
+        return f"{country}{check:02d}{new}"
+
     def _name(self, role: str, name: str, taken: dict[tuple[str, str], str]) -> str:
         """The surrogate of a family name (role ``family``) or of a woman's or man's given name, distinct within its text."""
         if (role, name) not in taken:
             script = "cyrillic" if re.search(r"[а-яА-Я]", name) else "latin"
             names = FAMILY[script] if role == "family" else GIVEN[role, script]
-            used = {name, *(new for (r, _), new in taken.items() if r == role)}
             for attempt in count():
                 n = self._draw(role, name.casefold(), attempt)
                 # When single names run out, double ones follow.
                 new = "-".join(names[n // len(names) ** i % len(names)] for i in range(1 + attempt // 64))
-                if new not in used:
+                if new != name and ("used", new) not in taken:
                     break
-            taken[role, name] = new
+            taken[role, name] = taken["used", new] = new
         return taken[role, name]
 
     def _person(self, gender: str, names: list[str], taken: dict[tuple[str, str], str]) -> list[str]:
@@ -145,8 +170,9 @@ class Surrogates:
             for start, end in _surroundings(text or "") for m in FIND.finditer(text[start:end])]
         if not found:
             return text, []
-        taken: dict[tuple[str, str], str] = {}
-        people = [(kind, text[lo:hi].split(" ")[1:]) for lo, hi, kind in found if kind in ("woman", "man")]
+        people = [(kind, text[_TITLE.match(text, lo).end() : hi].split(" ")) for lo, hi, kind in found if kind in TITLES]
+        # Capitalised words of the text may be names too, and are nobody's surrogate.
+        taken = {("used", m[1]): m[1] for m in _CAPITALISED.finditer(text)} if people else {}
         # Full names first: they tell which names are given ones.
         people.sort(key=lambda person: -len(person[1]))
         known: dict[str, tuple[str, str]] = {}
@@ -216,12 +242,21 @@ def _check_digit(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def _iban_check(country: str, account: str) -> int:
+    """The check digits, from 2 to 98, that complete an account number (remainder by 97)."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00" if c != " ")) % 97
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replaces personal data in ``text`` and adds ``n_replaced`` and ``kinds_replaced`` (comma-joined, sorted).
 
     Texts without such data, null and empty texts included, stay as they are,
     with 0 and an empty string.  Other columns stay, but for any of the two
-    added names.  The same key gives the same surrogates in every run.
+    added names.  The same key gives the same surrogates in every run, and repeated
+    rows get the same ones.
+
+    People are found by a title before their name; then the name is replaced
+    everywhere in the text.
     """
     kept = docs.drop("n_replaced", "kinds_replaced")
     at = kept.columns.index("text")
