@@ -1,4 +1,4 @@
-"""Reads rows sorted by a key as one Arrow table per key, without holding more than one group."""
+"""Reads rows sorted by a key as one Arrow table per key, without holding more than one group, or adds them up as they pass."""
 
 from __future__ import annotations
 
@@ -33,3 +33,32 @@ def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def added_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums ``counts``, arrays of 64-bit integers held as bytes, per key.
+
+    Rows pass one by one, so a key may have any number of them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, total = None, None
+
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{**dict(zip(keys, last)), "counts": total.tobytes()}], schema=held)
+
+        for batch in batches:
+            held = batch.schema
+            for *key, value in zip(*(batch.column(c).to_pylist() for c in [*keys, "counts"])):
+                value = np.frombuffer(value, dtype=np.int64)
+                if key == last:
+                    total += value
+                    continue
+                if last is not None:
+                    yield result()
+                last, total = key, value.copy()
+        if last is not None:
+            yield result()
+
+    rows = counts.select(*keys, "counts")
+    return gathered(rows, keys).mapInArrow(run, rows.schema)

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from packlens.llm.groups import added_up
 
 BUCKETS = 1 << 16
+SLICES = 64
 SIZES = (1, 2, 3)
 CHUNK_CHARS = 1 << 19
 UNKNOWN = "und"
@@ -71,7 +73,7 @@ def hashed_ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of n-gram counts per language that this task saw."""
+    """N-gram counts of each language that this task saw, in slices."""
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         names, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
@@ -82,14 +84,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for n, c in zip(known, counts):
                 totals[n] = totals[n] + c if n in totals else c
     if totals:
+        slices = [(name, i, c.astype(np.int64).tobytes()) for name, counts in totals.items() for i, c in enumerate(np.split(counts, SLICES))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals)), pa.array([c.astype(np.int64).tobytes() for c in totals.values()], pa.binary())],
-            names=["lang", "counts"])
-
-
-def _add(key: tuple, table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, dtype=np.int64) for c in table.column("counts").to_pylist())
-    return pa.table({"lang": [key[0].as_py()], "counts": pa.array([total.tobytes()], pa.binary())})
+            [pa.array(column, kind) for column, kind in zip(zip(*slices), (pa.string(), pa.int32(), pa.binary()))], names=["lang", "slice", "counts"])
 
 
 class LanguageModel:
@@ -110,8 +107,9 @@ class LanguageModel:
         Languages weigh the same whatever their number of documents.
         """
         rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-        counted = rows.mapInArrow(_count, "lang string, counts binary").groupBy("lang").applyInArrow(_add, "lang string, counts binary")
-        found = sorted((r["lang"], np.frombuffer(r["counts"], dtype=np.int64)) for r in counted.collect())
+        counted = added_up(rows.mapInArrow(_count, "lang string, slice int, counts binary"), ["lang", "slice"]).collect()
+        slices = {(r["lang"], r["slice"]): np.frombuffer(r["counts"], dtype=np.int64) for r in counted}
+        found = [(name, np.concatenate([slices[name, i] for i in range(SLICES)])) for name in sorted({name for name, _ in slices})]
         found = [(name, c) for name, c in found if c.any()]
         seen = np.array([c for _, c in found], dtype=np.float64).reshape(len(found), BUCKETS).T
         log_probability = np.log((seen + smoothing) / (seen + smoothing).sum(axis=0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,40 +30,30 @@ def document_tree() -> dict[str, Column]:
     }
 
 
-def share_out(amount: float, weights: Mapping[Path, float], limits: Mapping[Path, float]) -> dict[Path, float]:
-    """Splits an amount by weight; what a child cannot take goes to its siblings by their weights."""
-    given = dict.fromkeys(limits, 0.0)
-    open_ = [k for k in limits if limits[k] > 0 and weights[k] > 0]
-    while open_:
-        left, total = amount - sum(given.values()), sum(weights[k] for k in open_)
-        full = [k for k in open_ if left * weights[k] / total >= limits[k] - given[k]]
-        if not full:
-            for k in open_:
-                given[k] += left * weights[k] / total
-            break
-        for k in full:
-            given[k] = limits[k]
-        open_ = [k for k in open_ if k not in full]
-    return given
-
-
-def leaf_budgets(tokens: Mapping[Path, int], weights: Mapping[Path, float], budget: float, epochs: int) -> dict[Path, float]:
-    """Tokens to take from each leaf.
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[Path, float], share: float, epochs: int) -> DataFrame:
+    """Tokens to take from each leaf of ``leaves``, a staged table of ``levels`` and ``n``: ``_leaf`` and ``budget``.
 
     A node's limit is what its leaves can give in ``epochs`` passes.  Going
     down, siblings take over each other's shortages first; a shortage of all of
-    them has already gone to the siblings of their parent.
+    them has already gone to the siblings of their parent.  Siblings are ordered
+    by how soon their limit is reached as all are filled by weight: those before a
+    certain one are full, and it and the others share the rest.
     """
-    limits: dict[Path, float] = {}
-    for leaf, n in tokens.items():
-        for depth in range(len(leaf) + 1):
-            limits[leaf[:depth]] = limits.get(leaf[:depth], 0.0) + n * epochs
-    given: dict[Path, float] = {(): min(budget, limits.get((), 0.0))}
-    for depth in range(max(map(len, tokens), default=0)):
-        for node in [k for k in limits if len(k) == depth]:
-            children = {k: v for k, v in limits.items() if len(k) == depth + 1 and k[:-1] == node}
-            given |= share_out(given[node], {k: weights.get(k, 1.0) for k in children}, children)
-    return {leaf: given[leaf] for leaf in tokens}
+    path = lambda depth: F.to_json(F.array(*levels[:depth])) if depth else F.lit("[]")
+    named = leaves.sparkSession.createDataFrame([(list(p), float(w)) for p, w in weights.items()], "path array<string>, weight double")
+    named = named.select(F.to_json("path").alias("node"), "weight")
+    given = leaves.agg(F.least(F.sum("n") * share, F.sum("n") * epochs).cast("double").alias("amount")).select(path(0).alias("parent"), "amount")
+    for depth in range(1, len(levels) + 1):
+        children = leaves.groupBy(path(depth - 1).alias("parent"), path(depth).alias("node")).agg((F.sum("n") * epochs).cast("double").alias("limit"))
+        weighted = children.join(named, "node", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0))).where("weight > 0").join(given, "parent")
+        filling = Window.partitionBy("parent").orderBy(F.col("limit") / F.col("weight"), "node")
+        full = F.coalesce(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        height = (F.col("amount") - full) / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+        first = F.first(F.when(F.col("limit") >= F.col("height") * F.col("weight"), F.col("height")), ignorenulls=True)
+        shared = first.over(filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        given = weighted.withColumn("height", height).withColumn("height", shared).select(
+            F.col("node").alias("parent"), F.coalesce(F.least("limit", F.col("height") * F.col("weight")), "limit").alias("amount"))
+    return given.select(F.col("parent").alias("_leaf"), F.col("amount").alias("budget"))
 
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, float], share: float = 1.0,
@@ -81,10 +71,9 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     0; a column of that name is replaced).  A null level value is a node of its own.  Documents without words
     carry no tokens and are left out; equal rows are taken or left together.
 
-    The tree has one leaf per combination of level values that occurs; it is
-    planned on the driver.  Everything per document stays in tables.
+    The tree has one leaf per combination of level values that occurs.  It is a
+    table like the documents, so there may be millions of sources.
     """
-    spark = docs.sparkSession
     names = [f"_level_{i}" for i in range(len(levels))]
     docs = docs.drop("mix_epoch")
     own = docs.columns
@@ -95,29 +84,25 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
                     F.col("doc_id"), F.xxhash64("text").alias("_text_hash"), word_count().alias("_tokens"))
         .where("_tokens > 0"),
         "mixing")
-    found = thin.groupBy("_leaf", *names).agg(F.sum("_tokens").alias("n")).collect()
-    paths = {tuple(r[n] for n in names): r for r in found}
-    total = sum(r["n"] for r in found)
-    plan = []
-    for path, amount in leaf_budgets({p: r["n"] for p, r in paths.items()}, weights, share * total, epochs).items():
-        whole, rest = divmod(round(amount), paths[path]["n"])
-        plan.append((paths[path]["_leaf"], int(whole), int(rest)))
-    leaves = spark.createDataFrame(plan, "_leaf string, _whole int, _rest bigint")
+    found = stage(thin.groupBy("_leaf", *names).agg(F.sum("_tokens").alias("n")), "mixing-leaves")
+    amount = F.round("budget").cast("bigint")
+    leaves = stage(found.join(leaf_budgets(found, names, weights, share, epochs), "_leaf").select(
+        "_leaf", F.floor(amount / F.col("n")).cast("int").alias("_whole"), (amount % F.col("n")).alias("_rest")), "mixing-leaves")
 
     # The partial epoch: find the hash up to which each leaf's documents fill the rest.
     order = F.xxhash64(F.lit(seed), F.col("_whole"), F.col("doc_id"), F.col("_text_hash"))
-    drawn = thin.join(F.broadcast(leaves), "_leaf").where("_rest > 0").withColumn("_order", order).withColumn("_bin", hash_bin("_order"))
+    drawn = thin.join(leaves, "_leaf").where("_rest > 0").withColumn("_order", order).withColumn("_bin", hash_bin("_order"))
     before = Window.partitionBy("_leaf").orderBy("_bin")
     bins = drawn.groupBy("_leaf", "_bin", "_rest").agg(F.sum("_tokens").alias("_n")).withColumn("_end", F.sum("_n").over(before))
     last = bins.where("_end >= _rest and _end - _n < _rest").select("_leaf", "_bin", (F.col("_end") - F.col("_n")).alias("_start"))
     running = F.col("_start") + F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy("_order"))
     bounds = drawn.join(last, ["_leaf", "_bin"]).withColumn("_running", running).where("_running >= _rest").groupBy("_leaf").agg(
         F.min("_order").alias("_bound"))
-    chosen = leaves.join(bounds, "_leaf", "left")
+    chosen = stage(leaves.join(bounds, "_leaf", "left"), "mixing-leaves")
 
     copies = F.col("_whole") + F.when(order <= F.col("_bound"), 1).otherwise(0)
     return (
-        keyed.where(F.col("text").rlike(r"\S")).join(F.broadcast(chosen), "_leaf")
+        keyed.where(F.col("text").rlike(r"\S")).join(chosen, "_leaf")
         .withColumn("_copies", copies).where("_copies > 0")
         .select(*own, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("mix_epoch"))
     )

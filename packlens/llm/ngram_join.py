@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packlens.llm.components import connected_components
-from packlens.llm.groups import gathered, runs
+from packlens.llm.groups import added_up, gathered, runs
 from packlens.llm.shingles import mix, shingle_sets
 from packlens.session import stage
 
@@ -81,22 +81,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=fields)
     if counters.any():
         none = pa.nulls(SLICES, pa.int64())
-        slices = pa.array([c.tobytes() for c in np.split(counters, SLICES)], pa.binary())
+        slices = pa.array([c.astype(np.int64).tobytes() for c in np.split(counters, SLICES)], pa.binary())
         yield pa.RecordBatch.from_arrays(
             [none, none, none, pa.array(range(SLICES), pa.int32()), slices], names=fields)
 
 
-def _add_slices(key: tuple, table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, dtype=np.uint32).astype(np.int64) for c in table.column("counts").to_pylist())
-    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
-
-
 def _levels(slices: DataFrame) -> np.ndarray:
     """How far each counter exceeds the mean, in powers of two (0: not notably).
 
     The counters are ``2 ** COUNTER_BITS`` numbers whatever the input's size.
     """
-    summed = slices.groupBy("slice").applyInArrow(_add_slices, "slice int, counts binary").collect()
+    summed = added_up(slices, ["slice"]).collect()
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     width = len(counts) // SLICES
     for row in summed:
