@@ -112,7 +112,8 @@ def _count_links(least: float):
                 i, j = i[~earlier], j[~earlier]
             if not len(i):
                 continue
-            links = np.bincount(np.concatenate([i, j]), minlength=len(ids))
+            copies = table.column("copies").to_numpy()
+            links = np.bincount(np.concatenate([i, j]), weights=copies[np.concatenate([j, i])], minlength=len(ids)).astype(np.int64)
             root = np.arange(len(ids))
             while True:
                 lower = root.copy()
@@ -144,12 +145,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     cell are compared in double precision.  A pair at a cosine of 0.93 shares
     no cell in about one case of a hundred, a closer pair far less often.
     Cells with many vectors are cut into tiles that cover all pairs; a pair is
-    counted in its first shared cell only.
+    counted in its first shared cell only.  Equal vectors are hashed and compared as one.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), F.col("label").cast("bigint"))
     rows = rows.dropDuplicates(["vec_id"])
-    good = rows.where(usable() & F.col("label").isNotNull())
-    hashed = stage(good.mapInArrow(_hash, "vec_id bigint, embedding array<double>, label bigint, keys array<bigint>"), "lattice")
+    name = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "label", "embedding").alias("b"))
+    rows = stage(rows.withColumn("same", F.when(usable() & F.col("label").isNotNull(), name)), "lattice")
+    # Equal vectors are one with a count, named after the first.
+    classes = rows.where("same is not null").groupBy("same").agg(
+        F.min(F.struct("vec_id", "embedding", "label")).alias("v"), F.count(F.lit(1)).alias("copies")).select("same", "v.*", "copies")
+    schema = "same struct<a: bigint, b: bigint>, vec_id bigint, embedding array<double>, label bigint, copies bigint, keys array<bigint>"
+    hashed = stage(classes.mapInArrow(_hash, schema), "lattice")
     entries = hashed.select("vec_id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "key", F.ceil(F.col("n") / TILE).alias("parts"))
@@ -158,13 +164,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
         .select("key", "vec_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    met = gathered(tiles.join(hashed.drop("label"), "vec_id"), ["key", "low", "high"])
+    met = gathered(tiles.join(hashed.drop("label", "same"), "vec_id"), ["key", "low", "high"])
     found = stage(met.mapInArrow(_count_links(least), "a bigint, b bigint, n bigint"), "lattice")
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     roots = connected_components(found.select("a", "b")).toDF("vec_id", "root")
     component = roots.join(roots.groupBy("root").agg(F.min("vec_id").alias("component_id")), "root").drop("root")
+    groups = hashed.select("same", "vec_id", "copies").join(counts, "vec_id", "left").join(component, "vec_id", "left").select(
+        "same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return (
-        rows.select("vec_id").join(counts, "vec_id", "left").join(component, "vec_id", "left")
+        rows.select("vec_id", "same").join(groups, "same", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

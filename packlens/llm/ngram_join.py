@@ -32,7 +32,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.llm.components import connected_components
@@ -252,6 +252,8 @@ def _verify(levels, threshold: Fraction):
                 # A repeated id may bring a text of another set.
                 if name not in sets and set_name(s) == name:
                     sets[name] = s
+            # A place is named after its lowest set, which therefore comes first and names what it is linked with.
+            sets = dict(sorted(sets.items()))
             names = np.array(list(sets), dtype=np.int64)
             if len(names) < 2:
                 continue
@@ -265,19 +267,41 @@ def _verify(levels, threshold: Fraction):
     return run
 
 
-def _tiles(places: DataFrame) -> DataFrame:
-    """Cuts places with many sets into parts, and sends each set to all tiles of two parts that hold it."""
-    parts = places.groupBy("place").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
-    large = parts.where("parts > 1")
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
-    return (
-        places.join(large, "place", "left")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1)))
-        .select("place", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                "set_id", "n_shingles", "total")
-    )
+def _parts(chosen: Column | None = None) -> Column:
+    """How many tiles the sets of a place fill, or those of them that ``chosen`` marks."""
+    docs = F.count(F.lit(1)) if chosen is None else F.count_if(chosen)
+    shingles = F.sum("n_shingles") if chosen is None else F.sum(F.when(chosen, F.col("n_shingles")))
+    return F.coalesce(F.ceil(F.greatest(docs / TILE_DOCS, shingles / TILE_SHINGLES)), F.lit(0)).cast("bigint")
+
+
+_TILED = ["place", "low", "high", "set_id", "n_shingles", "total"]
+
+
+def _first_tiles(places: DataFrame) -> DataFrame:
+    """Cuts places with many sets into parts; the set that a place is named after is in each of them."""
+    large = places.groupBy("place").agg(_parts().alias("parts")).where("parts > 1")
+    every = F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1)
+    own = F.array(F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
+    cut = places.join(large, "place", "left").withColumn("low", F.explode(F.when(F.col("set_id") == F.col("place"), every).otherwise(own)))
+    return cut.withColumn("high", F.col("low")).select(*_TILED)
+
+
+def _other_tiles(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Tiles for what the parts of a large place leave open.
+
+    Sets linked with the one that names the place are in one group already and need
+    not meet each other.  The others meet each other and all of those.  So the
+    work for a large group of copies grows with its size, not with its square.
+    """
+    large = places.groupBy("place").agg(_parts().alias("parts")).where("parts > 1").drop("parts")
+    named = links.select(F.col("a").alias("set_id"), F.col("b").alias("place"), F.lit(True).alias("linked")).distinct()
+    rest = places.join(large, "place").join(named, ["place", "set_id"], "left").withColumn(
+        "linked", F.coalesce("linked", F.col("set_id") == F.col("place")))
+    parts = rest.groupBy("place").agg(_parts(~F.col("linked")).alias("open"), _parts(F.col("linked")).alias("closed")).where("open > 0")
+    part = F.when(F.col("linked"), F.col("open") + F.pmod(F.xxhash64("set_id"), "closed")).otherwise(F.pmod(F.xxhash64("set_id"), "open"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1)
+    met = rest.join(parts, "place").withColumn("part", part).withColumn("other", F.explode(others))
+    return met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).select(*_TILED)
 
 
 def similar_documents(docs: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -307,13 +331,17 @@ def similar_documents(docs: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
         .groupBy("place", "set_id", "n_shingles").agg(F.sum("shares").alias("shares")),
         "ngram-join")
     totals = places.groupBy("set_id").agg(F.sum("shares").alias("total"))
-    tile = ["place", "low", "high"]
-    met = gathered(_tiles(places.join(totals, "set_id")), tile).mapInArrow(
-        _could_link(threshold), "place bigint, low bigint, high bigint, set_id bigint")
+    places = stage(places.join(totals, "set_id"), "ngram-join")
     firsts = members.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    met = met.join(firsts, "set_id")
-    links = gathered(met.join(texts, "doc_id").drop("doc_id"), tile).mapInArrow(
-        _verify(levels, threshold), "a bigint, b bigint")
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        tile = ["place", "low", "high"]
+        met = gathered(tiles, tile).mapInArrow(_could_link(threshold), "place bigint, low bigint, high bigint, set_id bigint")
+        with_text = met.join(firsts, "set_id").join(texts, "doc_id").drop("doc_id")
+        return stage(gathered(with_text, tile).mapInArrow(_verify(levels, threshold), "a bigint, b bigint"), "ngram-join")
+
+    links = verified(_first_tiles(places))
+    links = links.union(verified(_other_tiles(places, links)))
 
     roots = connected_components(links).toDF("set_id", "root")
     lowest = firsts.join(roots, "set_id", "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))

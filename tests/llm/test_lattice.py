@@ -45,3 +45,13 @@ def test_odd_lengths_take_no_links_from_others(spark):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(1000 + i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(3000, 8)))]
     got = lattice.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 1000").collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(i, 1, i - i % 2) for i in range(600)]
+
+
+def test_many_equal_vectors_and_no_rows(spark):
+    rng = np.random.default_rng(6)
+    a, b = rng.normal(size=(2, 64))
+    rows = [(i, (a if i % 3 else a + 0.05 * b).tolist(), 4) for i in range(3000)] + [(5000, b.tolist(), 4), (5001, a.tolist(), 5)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {(r.vec_id >= 5000, r.n_links, r.component_id, r.kept) for r in lattice.near_vectors(df).collect()}
+    assert got == {(False, 2999, 0, True), (False, 2999, 0, False), (True, 0, 5000, True), (True, 0, 5001, True)}
+    assert lattice.near_vectors(df.limit(0)).collect() == []
