@@ -50,9 +50,9 @@ def kept_and_rejected(store: DataFrame, params: ReportParams = ReportParams()) -
     decoded = decode_store(store, params)
     is_rejected = F.col("reason").isNotNull()
     wanted = decoded.where(is_rejected | (F.col("type") == params.packet_type)).select(
-        "row_key", *PACKET_COLUMNS, "reason", F.when(is_rejected, F.col("payload")).alias("payload"), is_rejected.alias("is_rejected"))
-    both = stage(wanted, "decoded-packets", partition_by="is_rejected")
-    return both.where("not is_rejected").select("row_key", *PACKET_COLUMNS), both.where("is_rejected").select("row_key", "reason", "payload")
+        "row_key", *PACKET_COLUMNS, "reason", F.when(is_rejected, F.col("payload")).alias("payload"))
+    both = stage(wanted, "decoded-packets")
+    return both.where("reason is null").select("row_key", *PACKET_COLUMNS), both.where("reason is not null").select("row_key", "reason", "payload")
 
 
 def features_of(kept: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:

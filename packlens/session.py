@@ -69,15 +69,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}" if root else new_run_folder(spark, job)
 
 
-def stage(df: DataFrame, job: str, partition_by: str | None = None) -> DataFrame:
+def stage(df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the shared work folder and reads it back.
 
     This cuts the lineage (a lost executor re-reads files instead of
     recomputing the whole decode) and lets later steps that read the table
-    several times prune columns and push filters into the scan.  Filters on
-    the column ``partition_by`` then choose files.
+    several times prune columns and push filters into the scan.
     """
     path = new_run_folder(df.sparkSession, job)
-    df.write.partitionBy(*[partition_by] if partition_by else []).parquet(path)
-    # A partitioned table without rows has no file to take the schema from.
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
