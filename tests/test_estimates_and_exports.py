@@ -55,3 +55,13 @@ def test_reconciliation_names_each_case(spark):
     feed = feed.withColumn("received_at", F.timestamp_seconds(F.lit(T0)))
     got = {r["seq"]: r["status"] for r in FP.reconcile(store, feed, T0, T0 + 50).collect()}
     assert got == {0: "store_only", 1: "same", 2: "different", 3: "feed_only"}
+
+
+def test_text_records_take_little_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "RECORDS_PER_FILE", 3)
+    record = {f"cell_volt{i}_IR": f"{i}.00" for i in range(1500)} | {"soc": None}
+    records = spark.createDataFrame([(f"{i:030X}", record) for i in range(7)], outputs.RECORD_SCHEMA).coalesce(1)
+    back = outputs.write_text_records(records, str(tmp_path / "records"))
+    assert sorted(map(tuple, back.collect())) == [(f"{i:030X}", record) for i in range(7)]
+    files = list((tmp_path / "records").glob("edition-*/part-*"))
+    assert len(files) == 3 and sum(p.stat().st_size for p in files) < 7 * len(json.dumps(record)) / 5
