@@ -16,6 +16,9 @@ Appends are written once per attempt into their own folder, and readers keep
 one attempt per batch, so a batch replayed after a failure adds nothing.  The
 stream's checkpoint records finished batches, so a restart neither loses
 nor repeats input.
+
+A batch that is read more than once is staged as a table, not cached: a task reads a
+cached part whole, and that part grows with the files of the feed.
 """
 
 from __future__ import annotations
@@ -144,15 +147,13 @@ class FeedStreams:
         packets, again = self._log(name), self._log(f"{name}_redelivered")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
+            batch = stage(batch.select("feed_id", "received_at", "gateway", *PACKET_COLUMNS, "reason"), name)
             self._quarantine(name, batch, batch_id)
-            firsts = FP.first_copies(batch).withColumn("day", F.floor(F.col("timeIn") / 86400)).persist()
+            firsts = stage(FP.first_copies(batch).withColumn("day", F.floor(F.col("timeIn") / 86400)), name)
             # What an unfinished attempt at this batch wrote does not count.
             known = self._read_back(packets, firsts, "day", F.col("batch") < batch_id).select(*FP.IDENTITY)
             again.append(firsts.join(known, FP.IDENTITY, "left_semi").select(*FP.INGEST_COLUMNS), batch_id)
             packets.append(firsts.join(known, FP.IDENTITY, "left_anti").select(*FP.INGEST_COLUMNS, "day"), batch_id, partition_by="day")
-            firsts.unpersist()
-            batch.unpersist()
 
         self._run(name, handle)
         both = [log.read(columns=FP.INGEST_SCHEMA).select(*FP.INGEST_COLUMNS) for log in (packets, again)]
@@ -162,13 +163,12 @@ class FeedStreams:
         name = "rejects_by_reason"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.where(F.col("reason").isNotNull()).persist()
+            batch = stage(FP.quarantine(batch), name)
             self._quarantine(name, batch, batch_id)
             self._log(name).append(
                 batch.groupBy("reason").agg(
                     F.count(F.lit(1)).alias("rejects"), F.min("received_at").alias("first"), F.max("received_at").alias("last")),
                 batch_id)
-            batch.unpersist()
 
         self._run(name, handle)
         return self._log(name).read().groupBy("reason").agg(
@@ -244,8 +244,8 @@ class FeedStreams:
         def handle(batch: DataFrame, batch_id: int) -> None:
             valid = F.filter(F.col("volt"), lambda v: v > F.lit(self.params.valid_above_mv))
             power = F.aggregate(valid, F.lit(0.0), lambda acc, v: acc + v.cast("double") * F.col("current") / 10000) / 1000
-            rows = self._cell_messages(batch).where("timeIn is not null").select(
-                *IDENTITY, "received_at", "feed_id", start.alias("w"), power.alias("p"), F.floor(F.col("timeIn") / 86400).alias("day")).persist()
+            rows = stage(self._cell_messages(batch).where("timeIn is not null").select(
+                *IDENTITY, "received_at", "feed_id", start.alias("w"), power.alias("p"), F.floor(F.col("timeIn") / 86400).alias("day")), name)
             log = self._log(f"{name}_packets")
             log.append(rows, batch_id, partition_by="day")
             touched = rows.select("imei", "w").distinct()
@@ -256,20 +256,19 @@ class FeedStreams:
                 .select("imei", F.timestamp_seconds("w").alias("window_start"), "packets", "avg_power_kw", "max_power_kw",
                         _key("imei", "w").alias("_key")),
                 batch_id)
-            rows.unpersist()
 
         self._run(name, handle)
         return newest_per_key(self._log(name).read()).select("imei", "window_start", "packets", "avg_power_kw", "max_power_kw")
 
     def _changed_history(self, name: str, packets: DataFrame, batch_id: int, before: int) -> DataFrame:
-        """Logs a batch's packets; returns each touched device's history from its earliest new packet on.
+        """Logs a batch's ``packets``, a staged table; returns each touched device's history from its earliest new packet on.
 
         The ``before`` packets ahead of that one come along with ``is_context``
         true.  Copies are dropped.  The result is a staged table.
         """
         # Packets without an imei count as one device.
         packets = packets.withColumn("_device", F.coalesce("imei", F.lit("")))
-        packets = packets.withColumn("device_group", F.pmod(F.xxhash64("_device"), F.lit(DEVICE_GROUPS))).persist()
+        packets = packets.withColumn("device_group", F.pmod(F.xxhash64("_device"), F.lit(DEVICE_GROUPS)))
         log = self._log(f"{name}_packets")
         log.append(packets, batch_id, partition_by="device_group")
         time_in = F.coalesce("timeIn", F.lit(_NO_TIME))
@@ -277,15 +276,13 @@ class FeedStreams:
         history = self._read_back(log, packets, "device_group").join(first, "_device").withColumn("is_context", time_in < F.col("_first"))
         last_first = Window.partitionBy("_device").orderBy(F.col("timeIn").desc(), F.col("seq").desc())
         context = history.where("is_context").withColumn("_r", F.dense_rank().over(last_first)).where(F.col("_r") <= before).drop("_r")
-        changed = stage(_dedup_first(history.where("not is_context").unionByName(context), IDENTITY).drop("_first", "_device", "device_group"), name)
-        packets.unpersist()
-        return changed
+        return stage(_dedup_first(history.where("not is_context").unionByName(context), IDENTITY).drop("_first", "_device", "device_group"), name)
 
     def device_silence_alerts(self, silent_after_s: int = 7200) -> DataFrame:
         name = "device_silence_alerts"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            times = batch.where("reason is null and imei is not null and timeIn is not null").select(*IDENTITY, "received_at", "feed_id")
+            times = stage(batch.where("reason is null and imei is not null and timeIn is not null").select(*IDENTITY, "received_at", "feed_id"), name)
             changed = self._changed_history(name, times, batch_id, before=1)
             prev = with_earlier(changed, keys=["imei"], order=["timeIn", "seq"], offset=1, carry=["timeIn"],
                                 time_col="timeIn", rows_per_bucket=self.params.rows_per_bucket, name="prev")
@@ -305,14 +302,13 @@ class FeedStreams:
         logged = [c for c in REPORT_COLUMNS if c in PACKET_COLUMNS] + ["volt", "feed_id", "received_at"]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
+            batch = stage(batch.select(*logged, "gateway", "reason"), name)
             self._quarantine(name, batch, batch_id)
             changed = self._changed_history(name, self._cell_messages(batch).select(*logged), batch_id, before=self.params.step)
             ordered = with_earlier(changed, keys=["imei"], order=["timeIn", "seq", "feed_id"], offset=self.params.step,
                                    carry=["current", "volt"], time_col="timeIn", rows_per_bucket=self.params.rows_per_bucket)
             report = with_statistics(with_cell_arrays(ordered.where("not is_context"), self.params), self.params)
             self._log(name).append(report.select(*columns, _key(*IDENTITY).alias("_key")), batch_id)
-            batch.unpersist()
 
         self._run(name, handle)
         return newest_per_key(self._log(name).read()).drop("_key", "batch")

@@ -116,3 +116,13 @@ def test_report_and_alerts_match_batch_after_a_restart(spark, data_dir, tmp_path
             expected[r.imei, r.timeIn, r.seq] = "both" if wide and high else "spread" if wide else "resistance"
     got = run().report_alerts().collect()
     assert {(r["imei"], r["timeIn"], r["seq"]): r["reason"] for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_batches_are_not_cached(spark, data_dir, tmp_path, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a task reads a cached part whole, however large it is")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    streams = FeedStreams(spark, f"{data_dir}/sf0.001/packet_feed.parque[t]", str(tmp_path))
+    for job in (streams.packet_ingest, streams.rejects_by_reason, streams.device_power_windows, streams.pack_report):
+        assert job().count() > 0
