@@ -82,6 +82,25 @@ def test_wide_tables_and_text_records_agree(spark):
     assert cells == {0, 3310, 3300, 3001}
 
 
+def test_slot_columns_are_compiled(spark):
+    # Made-up packets: without, with a shorter and with a longer earlier pack.
+    volts, earlier = [[3300, 3310], [3300, 0, 3320], []], [None, (5, [3290]), (7, [1, 2, 3, 4])]
+    rows = [(b"k", "a", "225", T0, T0, i, 100, 50.0, 1.5, v, e, 150.0) for i, (v, e) in enumerate(zip(volts, earlier))]
+    features = spark.createDataFrame(
+        rows, "row_key binary, imei string, type string, timeIn long, timeData long, seq int, current int, soc double, sumVolt double,"
+        " volt array<int>, earlier struct<current:int,volt:array<int>>, maxCurrent double")
+    params = ReportParams(width=4)
+    table = wide.feature_table(features, params)
+    # Functions over arrays are interpreted for every element.
+    assert "lambda" not in table._jdf.queryExecution().optimizedPlan().toString()
+    for r in table.collect():
+        for i in range(4):
+            v, e = (volts[r.seq] + [0] * 4)[i], ((earlier[r.seq][1] + [0.0] * 4)[i] if earlier[r.seq] else params.epsilon)
+            ir = (e - v) * 10 / (100.0 + params.epsilon)
+            assert (r[f"cell_volt{i}"], r[f"cell_volt{i}_IR"]) == (v, ir)
+            assert r[f"cell_volt{i}_Sop"] == 150.0 * (v / 1000 + (150.0 - 100 / 10) * ir / 1000)
+
+
 def test_records_become_columns(spark):
     records = spark.createDataFrame([(1, {"a": "x", "c": "y"}), (2, {}), (3, None)], "id int, record map<string,string>")
     got = wide.records_to_table(records, ["a", "b"])
