@@ -58,3 +58,17 @@ def test_threshold():
     assert least_errors(np.array([1.0, 2.0]), np.array([True, True])) == -np.inf
     bound = least_errors(np.array([-2.0, -1.0, 1.0, 2.0]), np.array([False, False, True, True]))
     assert -1 < bound <= 1
+
+
+def test_every_label_counts(spark):
+    # Made-up documents that share no word, so only its own label tells about a document.
+    docs = [(i, " ".join(f"word{i}x{k}" for k in range(12)), i % 2 == 0) for i in range(80)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, trusted boolean")
+    _, score = QualityModel.fit(df, df).measure([text.encode() for _, text, _ in docs])
+    assert min(score[::2]) > 0 > max(score[1::2])
+
+
+def test_threshold_from_counts():
+    rng = np.random.default_rng(3)
+    score, trusted, n = rng.integers(0, 9, 40) / 4, rng.random(40) < 0.5, rng.integers(1, 6, 40)
+    assert least_errors(score, trusted, n) == least_errors(score.repeat(n), trusted.repeat(n))
