resistance_tracking: filter most devices in one pass over their packets

Symptom: Packets were shuffled twice, once to look up busy hours and once per device and day, and then 16 numbers for each cell and day.
Evidence: On 0.04 GB of input, 178 MB were shuffled and Python took 1946 CPU seconds a GB, most of it for what each day does to any earlier state.
Fix: A device's packets go to one task and are filtered there in order of time; only devices with over 1000 packets and over a thousandth of all, at most a thousand, are still split by day.
Effect: at 1 GB of input CPU 1501 -> 912 s, shuffle 1.84 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.72 GB, longest task 68 -> 33 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7385 -> 3089 s, shuffle 11.07 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.53 GB, longest task 145 -> 62 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1481 -> 761 s, shuffle 1.84 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.72 GB, longest task 72 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,7 +1,8 @@
 """How the resistance of single cells changes: tracked day by day with error bounds, and cut where it changed for good.
 
-Both work on series of a device's slot.  A device's packets are split by day, and
-busy days further, so no task holds the whole history of a busy device.
+Both work on series of a device's slot.  Tracking follows most devices packet by packet; the
+few that send a large share of all packets are split by day, and their busy days further, so no
+task has to work through the whole history of a busy device.
 """
 
 from __future__ import annotations
@@ -71,10 +72,77 @@ def after_stretch(mean: np.ndarray, cov: np.ndarray, numbers: np.ndarray) -> tup
     return (through @ (mean + np.einsum("sij,sj->si", cov, info))[:, :, None])[:, :, 0] + b, through @ cov @ a.transpose(0, 2, 1) + c
 
 
+class Track:
+    """The states of a device's slots, followed from measurement to measurement."""
+
+    def __init__(self, drift: CellDrift):
+        self.drift = drift
+        self.mean, self.cov = np.zeros((0, 2)), np.zeros((0, 2, 2))
+        self.last, self.today = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.known = np.zeros(0, dtype=bool)
+
+    def widen(self, slots: int) -> None:
+        """Makes room for ``slots`` slots in all."""
+        new = max(slots - len(self.known), 0)
+        self.mean = np.concatenate([self.mean, np.tile([self.drift.first_e[0], self.drift.first_r[0]], (new, 1))])
+        self.cov = np.concatenate([self.cov, np.tile(np.diag([self.drift.first_e[1], self.drift.first_r[1]]), (new, 1, 1))])
+        self.last, self.today, self.known = (np.append(x, np.zeros(new, dtype=x.dtype)) for x in (self.last, self.today, self.known))
+
+    def measure(self, slots: np.ndarray, time: int, amperes: float, volts: np.ndarray) -> None:
+        """One more measurement of ``slots``."""
+        seconds = np.where(self.known[slots], time - self.last[slots], 0)
+        cov = self.cov[slots] + seconds[:, None, None] * np.diag([self.drift.e_drift, self.drift.r_drift])
+        h = np.array([1.0, -amperes])
+        seen = cov @ h
+        gain = seen / (seen @ h + self.drift.noise)[:, None]
+        mean = self.mean[slots]
+        self.mean[slots] = mean + gain * (volts - mean @ h)[:, None]
+        self.cov[slots] = cov - gain[:, :, None] * seen[:, None]
+        self.last[slots], self.known[slots] = time, True
+        self.today[slots] += 1
+
+    def end_day(self, day: int) -> list[np.ndarray]:
+        """Slot, day, measurements, resistance and its variance of the slots measured that day."""
+        slots = np.flatnonzero(self.today)
+        count = self.today[slots]
+        self.today[:] = 0
+        return [slots, np.full(len(slots), day), count, self.mean[slots, 1], self.cov[slots, 1, 1]]
+
+
 _STRETCH = "imei string, day date, part bigint, slot int, first bigint, last bigint, measurements bigint, numbers array<double>"
 _TRACK = "imei string, slot int, day date, measurements bigint, r_mohm double, r_sd double"
 
 
+def _tracked(imei: str | None, slots, days, counts, r, variance) -> dict[str, pa.Array]:
+    """The columns of ``_TRACK``."""
+    return {
+        "imei": pa.array([imei] * len(slots), pa.string()), "slot": pa.array(slots, pa.int32()), "day": pa.array(days, pa.int32()).cast(pa.date32()),
+        "measurements": pa.array(counts, pa.int64()), "r_mohm": pa.array(r), "r_sd": pa.array(np.sqrt(variance))}
+
+
+def _track(valid_above_mv: int, drift: CellDrift):
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Follows a device whose packets come in the order of their times, a batch of them in memory at once."""
+        imei, track, today = key[0].as_py(), Track(drift), 0
+        for batch in batches:
+            day = batch.column("day").cast(pa.int32()).to_numpy()
+            time, current = batch.column("timeIn").to_numpy(), batch.column("current").to_numpy()
+            edges, values = batch.column("volt").offsets.to_numpy(), batch.column("volt").values.to_numpy()
+            track.widen(int(np.diff(edges).max()))
+            ended = []
+            for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+                if day[i] != today:
+                    ended.append(track.end_day(today))
+                    today = day[i]
+                slots = np.flatnonzero(values[lo:hi] > valid_above_mv)
+                track.measure(slots, time[i], current[i] / 10, values[lo:hi][slots].astype(float))
+            if ended:
+                yield pa.RecordBatch.from_pydict(_tracked(imei, *map(np.concatenate, zip(*ended))))
+        yield pa.RecordBatch.from_pydict(_tracked(imei, *track.end_day(today)))
+
+    return run
+
+
 def _stretches(valid_above_mv: int, drift: CellDrift):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         time, current = table.column("timeIn").to_numpy(), table.column("current").to_numpy()
@@ -123,30 +191,37 @@ def _follow(drift: CellDrift):
             total[s] += count[lo:hi]
             seen[s], known[s] = last[lo:hi], True
             tracked |= {(i, int(day[lo])): (n, r, v) for i, n, r, v in zip(s.tolist(), total[s].tolist(), mean[s, 1].tolist(), cov[s, 1, 1].tolist())}
-        slots, days = zip(*tracked)
-        counts, r, variance = zip(*tracked.values())
-        return pa.table({
-            "imei": pa.array([key[0].as_py()] * len(slots), pa.string()), "slot": pa.array(slots, pa.int32()), "day": pa.array(days, pa.int32()).cast(pa.date32()),
-            "measurements": pa.array(counts, pa.int64()), "r_mohm": pa.array(r), "r_sd": pa.array(np.sqrt(variance))})
+        return pa.table(_tracked(key[0].as_py(), *zip(*tracked), *zip(*tracked.values())))
 
     return run
 
 
-def track_resistance(kept: DataFrame, valid_above_mv: int = 200, rows_per_part: int = 100_000, drift: CellDrift = CellDrift()) -> DataFrame:
+def track_resistance(kept: DataFrame, valid_above_mv: int = 200, rows_per_part: int = 100_000, drift: CellDrift = CellDrift(),
+                     rows_in_order: int = 1000) -> DataFrame:
     """Each slot's resistance at the end of every day with measurements, by a Kalman filter over all before.
 
     ``kept`` is a staged table with ``imei, timeIn, current, volt``; packets without a time or
-    a current are left out.  Returns ``imei, slot, day, measurements, r_mohm, r_sd``.  The filter is linear, so each
-    day of a device is first reduced by itself, in parts if it is busy, to what it does
-    to any state before it; then a device's days, one row per slot each, are applied in order.
+    a current are left out.  Returns ``imei, slot, day, measurements, r_mohm, r_sd``.
+
+    A device's packets are sent to one task and filtered there in order, unless it has more than ``rows_in_order``
+    and more than a thousandth of all packets.  So there are never more than a thousand such busy devices.
+    The filter is linear, so each day of a busy device is first reduced by itself, in parts if it has many packets, to
+    what it does to any state before it; then the days, one row per slot each, are applied in order.
     """
     usable = kept.where("timeIn is not null and current is not null").select(
         "imei", utc_day(F.col("timeIn")).alias("day"), "timeIn", "current",
         F.transform("volt", lambda v: F.coalesce(v, F.lit(0))).alias("volt"))
     usable = usable.where("day is not null").where(F.exists("volt", lambda v: v > valid_above_mv))
-    parts = assign_buckets(usable, ["imei", "day"], "timeIn", rows_per_part).select(*usable.columns, F.col("_bucket").alias("part"))
+    most = max(rows_in_order, kept.count() // 1000)
+    busy = F.broadcast(kept.groupBy("imei").count().where(F.col("count") > most).select("imei"))
+
+    in_order = usable.join(busy, "imei", "left_anti").repartition("imei").sortWithinPartitions("imei", "timeIn")
+    tracked = in_order.groupBy("imei").applyInArrow(_track(valid_above_mv, drift), _TRACK)
+
+    parts = assign_buckets(usable.join(busy, "imei", "left_semi"), ["imei", "day"], "timeIn", rows_per_part)
+    parts = parts.select(*usable.columns, F.col("_bucket").alias("part"))
     days = parts.groupBy("imei", "day", "part").applyInArrow(_stretches(valid_above_mv, drift), _STRETCH)
-    return days.groupBy("imei").applyInArrow(_follow(drift), _TRACK)
+    return tracked.unionByName(days.groupBy("imei").applyInArrow(_follow(drift), _TRACK))
 
 
 def medians(samples: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -24,18 +24,19 @@ def _day(seconds):
     return DAY + datetime.timedelta(days=seconds // 86400)
 
 
-@pytest.mark.parametrize("rows_per_part", [100_000, 7])
-def test_tracking_equals_a_filter_step_by_step(spark, rows_per_part):
+@pytest.mark.parametrize("rows_per_part, rows_in_order", [(100_000, 1000), (100_000, 70), (7, 0)])
+def test_tracking_equals_a_filter_step_by_step(spark, rows_per_part, rows_in_order):
     rng = np.random.default_rng(1)
     rows = [("busy" if i % 3 else "calm", int(t), int(rng.integers(-300, 300)), [int(v) for v in rng.integers(150, 3500, size=rng.integers(0, 5))])
             for i, t in enumerate(rng.integers(1_741_000_000, 1_741_300_000, size=150))]
     rows += [("busy", None, 5, [3300]), ("busy", 1_741_000_000, None, [3300]), ("idle", 1_741_000_000, 4, [12])]
+    rows += [(None, 1_741_000_000 + 50_000 * i, 30 * i, [3300 + i, None]) for i in range(4)] + rows[:1]
     kept = stage(spark.createDataFrame(rows, "imei string, timeIn long, current int, volt array<int>"), "test")
     want = {}
     series = defaultdict(list)
     for imei, t, current, volt in rows:
         for slot, v in enumerate(volt):
-            if t is not None and current is not None and v > 200:
+            if t is not None and current is not None and v is not None and v > 200:
                 series[imei, slot].append((t, current / 10, v))
     for (imei, slot), points in series.items():
         state, cov, last, n = np.array([3300.0, 1.0]), np.diag([1e6, 100.0]), None, defaultdict(int)
@@ -46,12 +47,27 @@ def test_tracking_equals_a_filter_step_by_step(spark, rows_per_part):
             state, cov, last = state + gain * (v - h @ state), cov - np.outer(gain, h @ cov), t
             n[_day(t)] += 1
             want[imei, slot, _day(t)] = (n[_day(t)], state[1], math.sqrt(cov[1, 1]))
-    got = {(r.imei, r.slot, r.day): (r.measurements, r.r_mohm, r.r_sd) for r in aging.track_resistance(kept, rows_per_part=rows_per_part).collect()}
+    tracked = aging.track_resistance(kept, rows_per_part=rows_per_part, rows_in_order=rows_in_order).collect()
+    got = {(r.imei, r.slot, r.day): (r.measurements, r.r_mohm, r.r_sd) for r in tracked}
+    assert len(got) == len(tracked)
     assert got.keys() == want.keys()
     assert all(np.allclose(got[k], want[k], rtol=1e-6, atol=1e-7) for k in want)
     assert aging.track_resistance(kept.limit(0)).collect() == []
 
 
+def test_only_busy_devices_are_tracked_in_stretches(spark, monkeypatch):
+    """The numbers of a stretch take more to shuffle than its packets if there are few of them."""
+    def no_stretches(*_):
+        def run(key, table):
+            raise AssertionError(f"{key} has few packets")
+        return run
+
+    monkeypatch.setattr(aging, "_stretches", no_stretches)
+    rows = [(f"d{i % 9}", 5000 * i, i, [3300 + i]) for i in range(90)]
+    kept = stage(spark.createDataFrame(rows, "imei string, timeIn long, current int, volt array<int>"), "test")
+    assert {r.imei for r in aging.track_resistance(kept).collect()} == {f"d{i}" for i in range(9)}
+
+
 def _all_cuts(values):
     n = len(values)
     penalty = 3 * sum((b - a) ** 2 for a, b in zip(values, values[1:])) / (2 * (n - 1)) * math.log(n)
