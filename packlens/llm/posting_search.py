@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ COPIES = 4
 COPY_RATIO = 1.1
 NEIGHBOURS = 24
 LEAST_VISITS = 24
+WALKERS = 32
 TILE = 4096
 TRIALS = 300
 COVERED = 0.97
@@ -85,32 +85,42 @@ class CentroidGraph:
     def scaled(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([x * (self.longest / np.sqrt((x * x).sum(axis=1)))[:, None], np.zeros(len(x))])
 
-    def search(self, point: np.ndarray, ratio: float) -> list[tuple[float, int]]:
-        """Centroids within ``ratio`` times the distance of the nearest, nearest first, by a walk over the graph."""
-        seen = np.zeros(len(self.centroids), dtype=bool)
-        heap: list[tuple[float, int]] = []
-
-        def look(at: np.ndarray) -> None:
-            at = at[~seen[at]]
-            seen[at] = True
-            for d, i in zip(np.sqrt(((self.centroids[at] - point) ** 2).sum(axis=1)).tolist(), at.tolist()):
-                heapq.heappush(heap, (d, i))
-
-        look(self.entries)
-        visited: list[tuple[float, int]] = []
-        best = np.inf
-        while heap:
-            d, i = heapq.heappop(heap)
-            best = min(best, d)
-            if d > ratio * best and len(visited) >= LEAST_VISITS:
+    def search(self, points: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """For each point the centroids within ``ratio`` times the distance of its nearest, nearest first.
+
+        All points walk over the graph side by side: in each step every one of them visits the nearest
+        centroid it has seen and looks at those linked with it.
+        """
+        ahead = np.full((len(points), len(self.centroids)), np.inf)  # distances of centroids seen but not visited
+        visited = ahead.copy()
+        seen = np.zeros(ahead.shape, dtype=bool)
+        best = np.full(len(points), np.inf)
+
+        def look(walker: np.ndarray, at: np.ndarray) -> None:
+            new = ~seen[walker, at]
+            walker, at = walker[new], at[new]
+            seen[walker, at] = True
+            ahead[walker, at] = np.sqrt(((self.centroids[at] - points[walker]) ** 2).sum(axis=1))
+
+        walking = np.arange(len(points))
+        look(np.repeat(walking, len(self.entries)), np.tile(self.entries, len(points)))
+        for step in range(len(self.centroids)):
+            nearest = ahead[walking].argmin(axis=1)
+            distance = ahead[walking, nearest]
+            best[walking] = np.minimum(best[walking], distance)
+            on = np.isfinite(distance) & ((distance <= ratio * best[walking]) | (step < LEAST_VISITS))
+            walking, nearest = walking[on], nearest[on]
+            if not len(walking):
                 break
-            visited.append((d, i))
-            look(self.links[i])
-        return sorted(v for v in visited if v[0] <= ratio * best + 1e-12)
+            visited[walking, nearest], ahead[walking, nearest] = distance[on], np.inf
+            links = [self.links[i] for i in nearest.tolist()]
+            look(np.repeat(walking, [len(a) for a in links]), np.concatenate(links))
+        within = [np.flatnonzero(d <= limit) for d, limit in zip(visited, ratio * best + 1e-12)]
+        return [i[np.argsort(d[i], kind="stable")] for d, i in zip(visited, within)]
 
-    def lists_of(self, point: np.ndarray) -> list[int]:
-        """Where a vector is kept: its nearest list, and up to three more if it lies at their border."""
-        return [i for _, i in self.search(point, COPY_RATIO)[:COPIES]]
+    def lists_of(self, points: np.ndarray) -> list[np.ndarray]:
+        """Where vectors are kept: each in its nearest list, and in up to three more if it lies at their border."""
+        return [near[:COPIES] for near in self.search(points, COPY_RATIO)]
 
     def _fit_ratio(self, sample: np.ndarray, points: np.ndarray, k: int, rng) -> float:
         """The ratio at which ``COVERED`` of the sample's own neighbours lie in a selected list."""
@@ -119,8 +129,8 @@ class CentroidGraph:
             score = sample @ sample[q]
             score[q] = -np.inf
             distance = np.sqrt(np.maximum(self._distances(self.scaled(sample[q : q + 1]))[0], 0))
-            for n in np.argsort(-score)[: min(k, len(sample) - 1)].tolist():
-                needed.append(min(distance[i] for i in self.lists_of(points[n])) / max(distance.min(), 1e-12))
+            near = np.argsort(-score)[: min(k, len(sample) - 1)]
+            needed += [distance[kept].min() / max(distance.min(), 1e-12) for kept in self.lists_of(points[near])]
         return float(np.quantile(needed, COVERED)) if needed else 1.0
 
 
@@ -210,11 +220,11 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
         g = graph.value
         for batch in batches:
             x = _matrix(batch.column("embedding"))
-            kept = [g.lists_of(p) for p in g.lifted(x)]
             asked = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False))
-            sent = [[i for _, i in g.search(p, g.ratio)] for p in g.scaled(x[asked])]
+            kept = [lists for lo in range(0, len(x), WALKERS) for lists in g.lists_of(g.lifted(x[lo : lo + WALKERS]))]
+            sent = [lists for lo in range(0, len(asked), WALKERS) for lists in g.search(g.scaled(x[asked[lo : lo + WALKERS]]), g.ratio)]
             row = np.concatenate([np.repeat(np.arange(len(x)), [len(a) for a in kept]), np.repeat(asked, [len(a) for a in sent])])
-            place = np.concatenate([np.array(a, dtype=np.int64) for a in [*kept, *sent]])
+            place = np.concatenate([*kept, *sent])
             asks = np.arange(len(row)) >= sum(map(len, kept))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(pa.array(row)), pa.array(place), pa.array(asks)], names=["vec_id", "list", "asks"])

@@ -1,5 +1,7 @@
 """Posting-list search against all inner products."""
 
+import heapq
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -45,3 +47,32 @@ def test_few_vectors(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [
         (0, 1, 20), (0, 2, 3), (20, 1, 0), (20, 2, 3), (40, 1, 41), (40, 2, 60), (60, 1, 41), (60, 2, 40)]
     assert posting_search.nearest_by_product(df.limit(0), F.lit(True)).collect() == []
+
+
+def _walk(graph, point, ratio):
+    """Best-first search for one point."""
+    distance = np.sqrt(((graph.centroids - point) ** 2).sum(axis=1)).tolist()
+    ahead, visited, best = [(distance[i], i) for i in graph.entries.tolist()], [], np.inf
+    seen = {i for _, i in ahead}
+    heapq.heapify(ahead)
+    while ahead:
+        d, i = heapq.heappop(ahead)
+        best = min(best, d)
+        if d > ratio * best and len(visited) >= posting_search.LEAST_VISITS:
+            break
+        visited.append((d, i))
+        for j in set(graph.links[i].tolist()) - seen:
+            seen.add(j)
+            heapq.heappush(ahead, (distance[j], j))
+    return [i for d, i in sorted(visited) if d <= ratio * best + 1e-12]
+
+
+@pytest.mark.parametrize("lists, ratio", [(1, 1.1), (16, 1.5), (256, 1.0), (256, 1.1), (256, 1.7)])
+def test_points_that_walk_together_find_what_each_finds_alone(lists, ratio):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 6))
+    x[100:400] = x[100]  # equal vectors fill several lists, whose centroids tie
+    graph = posting_search.CentroidGraph(x, lists, np.sqrt((x * x).sum(axis=1)).max(), 5)
+    points = graph.lifted(x[50:150])
+    assert [near.tolist() for near in graph.search(points, ratio)] == [_walk(graph, p, ratio) for p in points]
+    assert graph.search(points[:0], ratio) == []
