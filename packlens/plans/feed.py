feed_store_reconciliation: shuffle only packets of the compared days, and digests of texts

Symptom: Messages of all days were shuffled with every column, and whole payload texts again for the comparison.
Evidence: On 0.05 GB of input, 162 MB were shuffled; of these, 60 MB were feed messages of all days and 16 MB store packets that only had to be compared.
Fix: Packets take their identity from the group key, so the filter on days applies before the shuffle, and the payloads are compared by their SHA-256 digests.
Effect: at 1 GB of input CPU 571 -> 516 s, shuffle 1.76 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2050 -> 1852 s, shuffle 10.48 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 546 -> 536 s, shuffle 1.76 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -3,7 +3,9 @@ merging fed packets into the store and keeping the saved report current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +53,8 @@ def first_copies(decoded: DataFrame, with_payload: bool = False) -> DataFrame:
         .groupBy(*IDENTITY, "_single")
         .agg(F.min(F.struct(*carried)).alias("_m"), F.count(F.lit(1)).cast("int").alias("copies"))
     )
-    cols = [F.col(f"_m.{c}").alias(c) for c in carried]
+    # The identity comes from the group key, so that filters on it apply before messages are shuffled.
+    cols = [F.col(c if c in IDENTITY else f"_m.{c}").alias(c) for c in carried]
     return grouped.select(*cols, "copies").select(*INGEST_COLUMNS, *(["payload"] if with_payload else []))
 
 
@@ -76,23 +79,32 @@ def write_ingested(packets: DataFrame, path: str) -> None:
     )
 
 
-def store_packets_by_identity(store: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
-    """Accepted store packets with a complete identity; an identity under several keys keeps the greatest key."""
+def text_digest() -> Column:
+    """Stands for the payload text where texts are only compared, so that they are not shuffled."""
+    return F.unhex(F.sha2("payload", 256)).alias("digest")
+
+
+def store_packets_by_identity(store: DataFrame, params: ReportParams = ReportParams(), carried: Sequence[str | Column] | None = None) -> DataFrame:
+    """Accepted store packets with a complete identity; an identity under several keys keeps the greatest key.
+
+    Besides the identity and ``row_key`` it returns the columns ``carried``, by default all others.
+    """
     decoded = decode_store(store, params).where(F.col("reason").isNull())
     complete = decoded.where(F.col("imei").isNotNull() & F.col("type").isNotNull() & F.col("timeIn").isNotNull() & F.col("seq").isNotNull())
-    carried = ["row_key", "payload", *[c for c in PACKET_COLUMNS if c not in IDENTITY]]
-    best = complete.groupBy(*IDENTITY).agg(F.max(F.struct(*carried)).alias("_m"))
-    return best.select(*IDENTITY, *[F.col(f"_m.{c}").alias(c) for c in carried])
+    if carried is None:
+        carried = ["payload", *[c for c in PACKET_COLUMNS if c not in IDENTITY]]
+    best = complete.groupBy(*IDENTITY).agg(F.max(F.struct("row_key", *carried)).alias("_m"))
+    return best.select(*IDENTITY, "_m.*")
 
 
 def reconcile(store: DataFrame, feed: DataFrame, t_from: int, t_to: int, params: ReportParams = ReportParams()) -> DataFrame:
     """Per identity with timeIn in [t_from, t_to]: store_only, feed_only, same or different payload text."""
     in_range = (F.col("timeIn") >= t_from) & (F.col("timeIn") <= t_to)
-    s = store_packets_by_identity(store, params).where(in_range).select(*IDENTITY, F.col("payload").alias("_sp"))
+    s = store_packets_by_identity(store, params, [text_digest()]).where(in_range).select(*IDENTITY, F.col("digest").alias("_sp"))
     f = (
         first_copies(decode_feed(feed, params), with_payload=True)
         .where(in_range & F.col("imei").isNotNull() & F.col("type").isNotNull() & F.col("seq").isNotNull())
-        .select(*IDENTITY, F.col("payload").alias("_fp"))
+        .select(*IDENTITY, text_digest().alias("_fp"))
     )
     both = s.join(f, on=IDENTITY, how="full_outer")
     status = (

@@ -57,6 +57,24 @@ def test_reconciliation_names_each_case(spark):
     assert got == {0: "store_only", 1: "same", 2: "different", 3: "feed_only"}
 
 
+def test_reconciliation_of_repeated_and_odd_messages(spark):
+    imei = 860000000000001
+    store = store_frame(spark, [(key(imei, 225, T0 + i, i), packet(time_in=T0 + i, seq=i, current=9 * i), i) for i in (0, 1)])
+    # Of two messages with one id and time, that with the smaller current counts.
+    fed = [(i, json.dumps(packet(time_in=T0 + i, seq=i, current=c))) for i in (0, 1) for c in (9, 0)]
+    fed += [(2, None), (3, ""), (4, json.dumps(packet(time_in=T0) | {"type": "7", "seq": None}))]
+    feed = spark.createDataFrame([(i, "g", None, None, text) for i, text in fed], FEED_SCHEMA).withColumn("received_at", F.timestamp_seconds(F.lit(T0)))
+    got = {r["seq"]: r["status"] for r in FP.reconcile(store, feed, T0, T0 + 50).collect()}
+    assert got == {0: "same", 1: "different"}
+
+
+def test_reconciliation_shuffles_only_packets_of_its_days(spark, capsys):
+    store = store_frame(spark, [(key(860000000000001, 225, T0, 0), packet(time_in=T0, seq=0), 0)])
+    FP.reconcile(store, spark.createDataFrame([], FEED_SCHEMA), T0, T0 + 50).explain("formatted")
+    accepted = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition") and "isnull(reason" in line]
+    assert len(accepted) == 2 and all(f"<= {T0 + 50}" in line for line in accepted)
+
+
 def test_text_records_take_little_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "RECORDS_PER_FILE", 3)
     record = {f"cell_volt{i}_IR": f"{i}.00" for i in range(1500)} | {"soc": None}
